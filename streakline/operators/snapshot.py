@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streakline.config import DEFAULT_CONFIG, FeatureConfig, slug
 from streakline.functions.columns import (
@@ -318,3 +319,27 @@ def snapshot_columns(paneled: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) ->
     out = staged.select(*KEYS, *cols)
     assert out.columns[2:] == feature_names(cfg)
     return out
+
+
+# Stored types: day counts are int, counts and point sums bigint, the rest double.
+_INT_FEATURES = {"tenure_days", "recency_days", "gap_max"}
+
+
+def _is_long_feature(name: str) -> bool:
+    return (
+        name in ("txn_count", "net_gain", "long_gap_count")
+        or (name.startswith("points_") and not name.startswith("points_per_day"))
+    )
+
+
+def feature_schema(cfg: FeatureConfig = DEFAULT_CONFIG) -> T.StructType:
+    fields = [T.StructField("as_of", T.DateType()), T.StructField("customer_id", T.StringType())]
+    for name in feature_names(cfg):
+        if name in _INT_FEATURES:
+            kind = T.IntegerType()
+        elif _is_long_feature(name):
+            kind = T.LongType()
+        else:
+            kind = T.DoubleType()
+        fields.append(T.StructField(name, kind))
+    return T.StructType(fields)

@@ -13,15 +13,38 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streakline.config import FeatureConfig
+from streakline.operators.snapshot import KEYS, feature_names
 from streakline.plans import features as fx
+from streakline.operators import diagnostics, labels, metrics, sampling
+from streakline.operators.imputation import fill_values_dict
+from streakline.plans import store as store_ops
+from streakline.plans import training_data as td
+from streakline.plans.workspace import table_path
 from streakline.sources.ledger import load_clean_ledger, read_sources
+from streakline.sources.spine import snapshot_date_list
+from streakline.sources.store import SchemaConflict, replace_partitions
 from streakline.sources.validation import validate_sources
 
 # The standing snapshot date of single-date jobs.
 DEFAULT_AS_OF = dt.date(2025, 2, 2)
 
+# Daily backfill range of the standing store: the month up to DEFAULT_AS_OF.
+DAILY_START = dt.date(2025, 1, 3)
+DAILY_STOP = DEFAULT_AS_OF
+
+# First-of-month training store: covers the label cut-off and later dates.
+MONTHLY_START = dt.date(2024, 2, 1)
+MONTHLY_STOP = dt.date(2025, 6, 1)
+
+# Store dates written before the new-column date in the schema-evolution job.
+EVOLVE_FIRST_DATES = (dt.date(2025, 1, 1), dt.date(2025, 1, 15))
+
+# When the standing monthly store was last written, for late-row checks.
+STORE_BUILT_AT = dt.datetime(2025, 6, 1, 0, 0, 0)
+
 
 def _sources(spark: SparkSession, source_dir: str) -> fx.LedgerSources:
     return fx.LedgerSources.read(spark, source_dir)
@@ -150,3 +173,187 @@ def feature_snapshot_job(spark, source_dir):
 def feature_snapshot_transaction_grain_job(spark, source_dir):
     cfg = FeatureConfig(grain="transaction")
     return fx.feature_snapshot(_sources(spark, source_dir), DEFAULT_AS_OF, cfg)
+
+
+# --- the feature store ---------------------------------------------------------
+
+
+def backfill_feature_store_job(spark, source_dir):
+    """Daily snapshots from DAILY_START to DAILY_STOP into the daily store."""
+    dates = snapshot_date_list(DAILY_START, DAILY_STOP)
+    path = table_path(spark, source_dir, "feature_store_daily")
+    return store_ops.backfill_store(_sources(spark, source_dir), path, dates)
+
+
+def backfill_monthly_feature_store_job(spark, source_dir):
+    """First-of-month snapshots into the store used for training."""
+    dates = snapshot_date_list(MONTHLY_START, MONTHLY_STOP, monthly=True)
+    path = table_path(spark, source_dir, "feature_store")
+    return store_ops.backfill_store(_sources(spark, source_dir), path, dates)
+
+
+def monthly_store(spark, source_dir) -> str:
+    """Path of the monthly store, built first if it holds none of its dates."""
+    path = table_path(spark, source_dir, "feature_store")
+    dates = snapshot_date_list(MONTHLY_START, MONTHLY_STOP, monthly=True)
+    present = store_ops.read_store(spark, path, dates).select("as_of").distinct().count()
+    if present == 0:
+        backfill_monthly_feature_store_job(spark, source_dir)
+    return path
+
+
+def latest_snapshot_job(spark, source_dir):
+    return store_ops.latest_snapshot(spark, monthly_store(spark, source_dir))
+
+
+def evolve_feature_store_schema_job(spark, source_dir):
+    """Add engaged_minutes_7d to a store while writing DEFAULT_AS_OF.
+
+    The store first holds EVOLVE_FIRST_DATES with the 53 stored columns; the
+    new date carries the extra column, and a follow-up write that would
+    retype a stored column is refused and leaves the store as it was.
+    """
+    sources = _sources(spark, source_dir)
+    path = table_path(spark, source_dir, "feature_store_evolving")
+    store_ops.backfill_store(sources, path, list(EVOLVE_FIRST_DATES))
+    extra = fx.engagement_totals(sources, DEFAULT_AS_OF).select(*KEYS, "engaged_minutes_7d")
+    result = store_ops.write_with_extra_features(sources, path, DEFAULT_AS_OF, extra)
+    retyped = fx.feature_snapshot(sources, DEFAULT_AS_OF).withColumn(
+        "tenure_days", F.col("tenure_days").cast("double")
+    )
+    try:
+        replace_partitions(retyped, path, [DEFAULT_AS_OF])
+    except SchemaConflict:
+        pass
+    else:
+        raise RuntimeError("a retyped column was accepted by the store")
+    return result
+
+
+def stale_snapshot_dates_job(spark, source_dir):
+    """Monthly store dates with transactions ingested after STORE_BUILT_AT."""
+    dates = snapshot_date_list(MONTHLY_START, MONTHLY_STOP, monthly=True)
+    txns = _sources(spark, source_dir).transactions
+    return store_ops.stale_snapshot_dates(txns, dates, STORE_BUILT_AT)
+
+
+# --- training table, splits and profiles ---------------------------------------
+
+FEATURES = feature_names()
+
+
+def _training(spark, source_dir, label_window: str = "after"):
+    name = "training_table" if label_window == "after" else "training_table_within"
+    return td.build_training_table(
+        spark,
+        monthly_store(spark, source_dir),
+        _sources(spark, source_dir).transactions,
+        table_path(spark, source_dir, name),
+        label_window=label_window,
+    )
+
+
+def build_training_table_job(spark, source_dir):
+    return _training(spark, source_dir, "after")
+
+
+def build_training_table_within_job(spark, source_dir):
+    return _training(spark, source_dir, "within")
+
+
+def label_rate_by_snapshot_job(spark, source_dir):
+    return labels.label_rate_by_snapshot(_training(spark, source_dir))
+
+
+def _split(spark, source_dir):
+    return td.split_training(_training(spark, source_dir))
+
+
+def out_of_time_split_job(spark, source_dir):
+    return sampling.out_of_time_split(_training(spark, source_dir)).select(
+        "as_of", "customer_id", "is_active", "split"
+    )
+
+
+def stratified_split_job(spark, source_dir):
+    return _split(spark, source_dir).where(F.col("split") != "out_of_time").select(
+        "as_of", "customer_id", "is_active", "split"
+    )
+
+
+def cv_fold_assignment_job(spark, source_dir):
+    train = _split(spark, source_dir).where(F.col("split") == "train")
+    return sampling.cv_folds(train).select("as_of", "customer_id", "is_active", "fold")
+
+
+def target_rate_job(spark, source_dir):
+    return sampling.target_rate(_split(spark, source_dir).where(F.col("split") != "out_of_time"))
+
+
+def _train_rows(spark, source_dir):
+    return _split(spark, source_dir).where(F.col("split") == "train")
+
+
+def split_balance_job(spark, source_dir):
+    dev = _split(spark, source_dir).where(F.col("split") != "out_of_time")
+    return diagnostics.split_balance(dev, FEATURES)
+
+
+def missing_rates_job(spark, source_dir):
+    return diagnostics.missing_rates(_train_rows(spark, source_dir), FEATURES)
+
+
+def describe_features_job(spark, source_dir):
+    return diagnostics.describe_features(_train_rows(spark, source_dir), FEATURES)
+
+
+def approx_describe_features_job(spark, source_dir):
+    return diagnostics.describe_features(_train_rows(spark, source_dir), FEATURES, approximate=True)
+
+
+def class_medians_job(spark, source_dir):
+    return diagnostics.class_medians(_train_rows(spark, source_dir), FEATURES)
+
+
+def approx_class_medians_job(spark, source_dir):
+    return diagnostics.class_medians(_train_rows(spark, source_dir), FEATURES, approximate=True)
+
+
+def end_tail_fill_values_job(spark, source_dir):
+    return td.fill_values(_split(spark, source_dir))
+
+
+def model_input_matrix_job(spark, source_dir):
+    matrix, _ = td.model_matrix(_split(spark, source_dir))
+    return matrix
+
+
+# --- the recency baseline --------------------------------------------------------
+
+
+def recency_baseline_scores_job(spark, source_dir):
+    """Score the newest snapshot with the recency formula and store the scores."""
+    latest = store_ops.latest_snapshot(spark, monthly_store(spark, source_dir))
+    scored = metrics.recency_baseline(latest).select(*KEYS, "p_churn", "p_active", "prediction")
+    path = table_path(spark, source_dir, "scores")
+    newest = [r["as_of"] for r in latest.select("as_of").distinct().collect()]
+    replace_partitions(scored, path, newest)
+    return spark.read.parquet(path).where(F.col("as_of").isin(newest)).select(
+        *KEYS, "p_churn", "p_active", "prediction"
+    )
+
+
+def _baseline_scored(spark, source_dir):
+    return metrics.recency_baseline(sampling.out_of_time_split(_training(spark, source_dir)))
+
+
+def baseline_classification_metrics_job(spark, source_dir):
+    scored = _baseline_scored(spark, source_dir)
+    return metrics.metric_table(
+        metrics.accuracy(scored), metrics.balanced_accuracy(scored), metrics.roc_auc(scored)
+    )
+
+
+def approx_roc_auc_job(spark, source_dir):
+    scored = _baseline_scored(spark, source_dir)
+    return metrics.approx_roc_auc(scored, ["development", "out_of_time"])

@@ -1,0 +1,137 @@
+"""Reference SQL for the feature-store, training-table and baseline queries.
+
+Built on ``FEATURE_SNAPSHOT_SQL``: a store written by a backfill must equal
+the snapshots of its dates stacked.  Placeholders: ``{dates}`` (store
+dates as a VALUES list), ``{label_dates}`` (store dates up to the label
+cut-off), ``{cutoff}``, ``{built_at}``.
+"""
+
+from __future__ import annotations
+
+from streakline.plans.feature_sql import FEATURE_SNAPSHOT_SQL
+
+_SNAPSHOTS = "(" + FEATURE_SNAPSHOT_SQL + ")"
+
+# Stacked snapshots of every store date.
+BACKFILL_SQL = "SELECT * FROM " + _SNAPSHOTS
+
+# Rows of the greatest stored date.
+LATEST_SNAPSHOT_SQL = (
+    "WITH s AS " + _SNAPSHOTS + " SELECT * FROM s WHERE as_of = (SELECT MAX(as_of) FROM s)"
+)
+
+# Dates whose history gained transactions ingested after {built_at}.
+STALE_SNAPSHOT_DATES_SQL = """
+WITH spine AS (SELECT CAST(d AS DATE) AS as_of FROM (VALUES {dates}) t(d)),
+late AS (
+  SELECT DISTINCT txn_id, CAST(ts AS DATE) AS day FROM point_txns
+  WHERE customer_id IS NOT NULL AND ingested_at > TIMESTAMP '{built_at}'
+)
+SELECT s.as_of, COUNT(*) AS late_txns FROM spine s JOIN late l ON l.day < s.as_of GROUP BY 1
+"""
+
+_LABEL_HEAD = (
+    "WITH snaps AS "
+    + _SNAPSHOTS.replace("{dates}", "{label_dates}")
+    + """,
+rows AS (SELECT * FROM snaps WHERE recency_days <= 84 AND as_of <= DATE '{cutoff}'),
+days AS (SELECT DISTINCT customer_id, CAST(ts AS DATE) AS day FROM point_txns WHERE customer_id IS NOT NULL),
+"""
+)
+
+_LABEL_TAIL = """
+SELECT rows.*, CAST(lab.n AS BIGINT) AS future_active_days, CAST(lab.n > 0 AS INTEGER) AS is_active
+FROM rows JOIN lab USING (as_of, customer_id)
+"""
+
+# Active more than 28 days after the snapshot date, with no upper bound.
+BUILD_TRAINING_TABLE_SQL = (
+    _LABEL_HEAD
+    + """lab AS (
+  SELECT r.as_of, r.customer_id, COUNT(d.day) AS n FROM rows r
+  LEFT JOIN days d ON d.customer_id = r.customer_id AND d.day > r.as_of + INTERVAL 28 DAY
+  GROUP BY 1, 2
+)"""
+    + _LABEL_TAIL
+)
+
+# Active within the 28 days starting on the snapshot date.
+BUILD_TRAINING_TABLE_WITHIN_SQL = (
+    _LABEL_HEAD
+    + """lab AS (
+  SELECT r.as_of, r.customer_id, COUNT(d.day) AS n FROM rows r
+  LEFT JOIN days d ON d.customer_id = r.customer_id
+   AND d.day >= r.as_of AND d.day < r.as_of + INTERVAL 28 DAY
+  GROUP BY 1, 2
+)"""
+    + _LABEL_TAIL
+)
+
+_TRAINING = "(" + BUILD_TRAINING_TABLE_SQL + ")"
+
+LABEL_RATE_BY_SNAPSHOT_SQL = (
+    "SELECT as_of, COUNT(*) AS rows, CAST(SUM(is_active) AS BIGINT) AS positives, "
+    "AVG(is_active) AS positive_rate, AVG(future_active_days) AS mean_future_active_days "
+    "FROM " + _TRAINING + " GROUP BY 1"
+)
+
+OUT_OF_TIME_SPLIT_SQL = (
+    "WITH t AS " + _TRAINING + " SELECT as_of, customer_id, is_active, "
+    "CASE WHEN as_of = (SELECT MAX(as_of) FROM t) THEN 'out_of_time' ELSE 'development' END AS split FROM t"
+)
+
+# Train/test sizes follow from the class sizes: round(0.2 n) of each class, halves up.
+TARGET_RATE_SQL = (
+    "WITH t AS " + _TRAINING + """,
+dev AS (SELECT * FROM t WHERE as_of <> (SELECT MAX(as_of) FROM t)),
+cls AS (SELECT is_active, COUNT(*) AS n, CAST(FLOOR(COUNT(*) * 0.2 + 0.5) AS BIGINT) AS k FROM dev GROUP BY 1),
+parts AS (
+  SELECT 'test' AS split, is_active, k AS n FROM cls
+  UNION ALL SELECT 'train', is_active, n - k FROM cls
+)
+SELECT split, CAST(SUM(n) AS BIGINT) AS rows,
+       CAST(SUM(CASE WHEN is_active = 1 THEN n ELSE 0 END) AS BIGINT) AS positives,
+       SUM(CASE WHEN is_active = 1 THEN n ELSE 0 END) / SUM(n) AS positive_rate
+FROM parts GROUP BY 1
+"""
+)
+
+# The recency formula on development and out-of-time rows; exact AUC with ties counting half.
+BASELINE_CLASSIFICATION_METRICS_SQL = (
+    "WITH t AS " + _TRAINING + """,
+s AS (
+  SELECT CASE WHEN as_of = (SELECT MAX(as_of) FROM t) THEN 'out_of_time' ELSE 'development' END AS split,
+         is_active, 28.0 / (28.0 + recency_days) AS p
+  FROM t
+),
+s2 AS (SELECT *, CAST(p > 0.5 AS INTEGER) AS prediction FROM s),
+acc AS (SELECT split, AVG(CAST(prediction = is_active AS DOUBLE)) AS v FROM s2 GROUP BY 1),
+rec AS (SELECT split, is_active, AVG(CAST(prediction = is_active AS DOUBLE)) AS r FROM s2 GROUP BY 1, 2),
+bal AS (SELECT split, AVG(r) AS v FROM rec GROUP BY 1),
+per AS (
+  SELECT split, p, SUM(is_active) AS pos, SUM(1 - is_active) AS neg FROM s2 GROUP BY 1, 2
+),
+cum AS (
+  SELECT split, pos, neg,
+         COALESCE(SUM(neg) OVER (PARTITION BY split ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM per
+),
+auc AS (
+  SELECT split, CASE WHEN SUM(pos) > 0 AND SUM(neg) > 0
+                     THEN SUM(pos * (below + 0.5 * neg)) / (SUM(pos) * SUM(neg)) END AS v
+  FROM cum GROUP BY 1
+)
+SELECT split, 'accuracy' AS metric, v AS value FROM acc
+UNION ALL SELECT split, 'balanced_accuracy', v FROM bal
+UNION ALL SELECT split, 'auc', v FROM auc
+"""
+)
+
+# The recency score of every customer of the newest stored date.
+RECENCY_BASELINE_SCORES_SQL = (
+    "SELECT as_of, customer_id, 1 - 28.0 / (28.0 + recency_days) AS p_churn, "
+    "28.0 / (28.0 + recency_days) AS p_active, "
+    "CAST(28.0 / (28.0 + recency_days) > 0.5 AS INTEGER) AS prediction FROM ("
+    + LATEST_SNAPSHOT_SQL
+    + ")"
+)
