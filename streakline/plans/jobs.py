@@ -19,11 +19,12 @@ from streakline.config import FeatureConfig
 from streakline.operators.snapshot import KEYS, feature_names
 from streakline.plans import features as fx
 from streakline.operators import diagnostics, labels, metrics, sampling
-from streakline.operators.imputation import fill_values_dict
+from streakline.plans import models, training_runs
 from streakline.plans import store as store_ops
 from streakline.plans import training_data as td
 from streakline.plans.workspace import table_path
-from streakline.sources.ledger import load_clean_ledger, read_sources
+from streakline.sources.ledger import TRANSACTIONS, load_clean_ledger, read_sources
+from streakline.streaming import ledger_stream
 from streakline.sources.spine import snapshot_date_list
 from streakline.sources.store import SchemaConflict, replace_partitions
 from streakline.sources.validation import validate_sources
@@ -357,3 +358,149 @@ def baseline_classification_metrics_job(spark, source_dir):
 def approx_roc_auc_job(spark, source_dir):
     scored = _baseline_scored(spark, source_dir)
     return metrics.approx_roc_auc(scored, ["development", "out_of_time"])
+
+
+# --- models and scoring ------------------------------------------------------------
+
+
+def _run_tables(spark, source_dir) -> training_runs.RunTables:
+    return training_runs.RunTables(
+        metrics=table_path(spark, source_dir, "run_metrics"),
+        importances=table_path(spark, source_dir, "feature_importance"),
+        leaderboard=table_path(spark, source_dir, "cv_leaderboard"),
+        registry=table_path(spark, source_dir, "models"),
+    )
+
+
+def _registry(spark, source_dir) -> models.ModelRegistry:
+    return models.ModelRegistry(spark, _run_tables(spark, source_dir).registry)
+
+
+def train_random_forest_job(spark, source_dir):
+    return training_runs.train_random_forest(_training(spark, source_dir))
+
+
+# Forest fits submitted at once during the search; each is a distributed MLlib job.
+SEARCH_PARALLELISM = 4
+
+
+def cv_leaderboard_job(spark, source_dir):
+    return training_runs.cv_leaderboard(_training(spark, source_dir), parallelism=SEARCH_PARALLELISM)
+
+
+def train_forest_with_search_job(spark, source_dir):
+    return training_runs.train_forest_with_search(
+        _training(spark, source_dir), _run_tables(spark, source_dir), parallelism=SEARCH_PARALLELISM
+    )
+
+
+def train_boosted_trees_job(spark, source_dir):
+    return training_runs.train_boosted_trees(_training(spark, source_dir), _run_tables(spark, source_dir))
+
+
+def production_model(spark, source_dir):
+    """The model behind alias production, training the boosted model first if there is none."""
+    registry = _registry(spark, source_dir)
+    if registry.alias_version("production") is None:
+        train_boosted_trees_job(spark, source_dir)
+    return registry.load("production")
+
+
+def feature_importance_job(spark, source_dir):
+    return models.importances(production_model(spark, source_dir))
+
+
+def score_latest_snapshot_job(spark, source_dir):
+    model = production_model(spark, source_dir)
+    latest = store_ops.latest_snapshot(spark, monthly_store(spark, source_dir))
+    dates = training_runs.newest_dates(latest)
+    return training_runs.score_and_store(model, latest, table_path(spark, source_dir, "scores"), dates)
+
+
+def customer_score_history_job(spark, source_dir):
+    """Stored scores of one customer: the first id, in sort order, of the newest scored date."""
+    path = table_path(spark, source_dir, "scores")
+    scores = store_ops.read_table(spark, path)
+    if scores is None:
+        score_latest_snapshot_job(spark, source_dir)
+        scores = spark.read.parquet(path)
+    newest = scores.select(F.max("as_of")).scalar()
+    first_id = scores.where(F.col("as_of") == newest).select(F.min("customer_id")).first()[0]
+    return training_runs.score_history(scores, first_id)
+
+
+def daily_refresh_and_score_job(spark, source_dir, run_date: dt.date = DEFAULT_AS_OF):
+    """Write the run date's snapshot into the daily store, then score and store it."""
+    sources = _sources(spark, source_dir)
+    model = production_model(spark, source_dir)
+    store_path = table_path(spark, source_dir, "feature_store_daily")
+    rows = store_ops.backfill_store(sources, store_path, [run_date])
+    return training_runs.score_and_store(model, rows, table_path(spark, source_dir, "scores"), [run_date])
+
+
+def ledger_to_scores_job(spark, source_dir):
+    """Monthly backfill, training table, forest search with a logged run, then
+    scores of the newest snapshot from the newly registered model."""
+    backfill_monthly_feature_store_job(spark, source_dir)
+    train_forest_with_search_job(spark, source_dir)
+    return score_latest_snapshot_job(spark, source_dir)
+
+
+# --- streaming ---------------------------------------------------------------------
+
+# Snapshot dates the streaming feature store keeps current: every day of the ledger.
+STREAM_START = dt.date(2024, 1, 2)
+STREAM_STOP = dt.date(2025, 7, 1)
+
+
+def _stream_paths(spark, source_dir) -> dict[str, str]:
+    base = table_path(spark, source_dir, "stream")
+    return {
+        "ledger": f"{base}/ledger",
+        "ledger_checkpoint": f"{base}/checkpoints/ledger",
+        "daily_changes": f"{base}/daily_changes",
+        "daily_checkpoint": f"{base}/checkpoints/daily",
+        "store": f"{base}/feature_store",
+        "store_progress": f"{base}/feature_store_progress",
+        "store_checkpoint": f"{base}/checkpoints/feature_store",
+    }
+
+
+def _run_ledger_stream(spark, source_dir) -> dict[str, str]:
+    paths = _stream_paths(spark, source_dir)
+    feed = ledger_stream.read_feed(spark, source_dir, glob=f"{TRANSACTIONS}.parquet")
+    ledger_stream.start_ledger_dedup(feed, paths["ledger"], paths["ledger_checkpoint"]).awaitTermination()
+    return paths
+
+
+def stream_ledger_dedup_job(spark, source_dir):
+    """Stream the transaction feed into the deduplicated ledger table."""
+    paths = _run_ledger_stream(spark, source_dir)
+    return spark.read.parquet(paths["ledger"])
+
+
+def stream_daily_activity_job(spark, source_dir):
+    """Keep the per customer-day rollup current from the ledger stream."""
+    paths = _run_ledger_stream(spark, source_dir)
+    ledger = ledger_stream.read_ledger_stream(spark, paths["ledger"])
+    ledger_stream.start_daily_activity(ledger, paths["daily_changes"], paths["daily_checkpoint"]).awaitTermination()
+    return ledger_stream.current_daily_activity(spark, paths["daily_changes"])
+
+
+def stream_feature_store_job(spark, source_dir):
+    """Keep daily snapshots STREAM_START..STREAM_STOP current from the ledger stream."""
+    paths = _run_ledger_stream(spark, source_dir)
+    sources = _sources(spark, source_dir)
+    dates = snapshot_date_list(STREAM_START, STREAM_STOP)
+    ledger = ledger_stream.read_ledger_stream(spark, paths["ledger"])
+    ledger_stream.start_feature_store(
+        ledger,
+        paths["ledger"],
+        sources.lines,
+        sources.catalog,
+        paths["store"],
+        paths["store_progress"],
+        paths["store_checkpoint"],
+        dates,
+    ).awaitTermination()
+    return store_ops.read_store(spark, paths["store"], dates)

@@ -4,17 +4,17 @@
 partition replace:
 
 * the partitions of the listed dates are replaced, all others keep their
-  files (dynamic partition overwrite);
-* a listed date that came out empty ends with no rows (its partition is
-  cleared with a static ``INSERT OVERWRITE``);
+  files: listed partitions that exist are first cleared with a static
+  ``INSERT OVERWRITE`` (a metadata-sized operation), then the new rows are
+  written with dynamic partition overwrite, so a listed date that came out
+  empty ends with no rows;
 * a row whose date is not listed fails the write before anything commits;
 * a column whose type differs from the stored one is rejected before
   anything is written; new columns are added (readers merge schemas).
 
-Which dates were written is observed during the write itself, so the data
-is produced once.  Reruns are idempotent.  Parquet offers no atomic
-multi-partition commit, so concurrent readers may see a partly replaced
-set of dates while a write is running.
+The data is produced once, by the write itself.  Reruns are idempotent.
+Parquet offers no atomic multi-partition commit, so concurrent readers may
+see listed dates empty or partly replaced while a write is running.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,18 +61,27 @@ def check_compatible(new: T.StructType, old: T.StructType | None) -> list[str]:
 
 
 def _clear_partitions(spark: SparkSession, path: str, column: str, dates: Sequence[dt.date]) -> None:
-    """Empty the given partitions of an existing table."""
-    if not dates or read_table(spark, path) is None:
+    """Empty those of the given partitions that exist in the table."""
+    stored = read_table(spark, path)
+    if not dates or stored is None or column not in stored.columns:
+        return
+    present = {r[column] for r in stored.select(column).distinct().collect()}
+    dates = [d for d in dates if d in present]
+    if not dates:
         return
     name = f"streakline_clear_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        cols = ", ".join(f"`{c}`" for c in spark.table(name).columns if c != column)
+        nothing = ", ".join(
+            f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+            for f in spark.table(name).schema.fields
+            if f.name != column
+        )
         for d in dates:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = DATE'{d.isoformat()}') "
-                f"SELECT {cols} FROM {name} WHERE false"
+                f"SELECT {nothing} WHERE false"
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -80,14 +89,14 @@ def _clear_partitions(spark: SparkSession, path: str, column: str, dates: Sequen
 
 def replace_partitions(
     df: DataFrame, path: str, dates: Sequence[dt.date], column: str = "as_of"
-) -> list[dt.date]:
+) -> None:
     """Replace exactly the ``dates`` partitions of the table at ``path``.
 
-    Returns the listed dates that received no rows (and were cleared).
     """
     spark = df.sparkSession
     listed = sorted(set(dates))
     check_compatible(df.schema, stored_schema(spark, path))
+    _clear_partitions(spark, path, column, listed)
     guarded = df.withColumn(
         column,
         F.when(F.col(column).isin(listed), F.col(column)).otherwise(
@@ -96,18 +105,12 @@ def replace_partitions(
             )
         ),
     )
-    seen = Observation(f"written_{uuid.uuid4().hex[:8]}")
-    observed = guarded.observe(seen, F.collect_set(column).alias("dates"))
     (
-        observed.write.mode("overwrite")
+        guarded.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
     )
-    written = set(seen.get.get("dates") or [])
-    empty = [d for d in listed if d not in written]
-    _clear_partitions(spark, path, column, empty)
-    return empty
 
 
 def read_partitions(
