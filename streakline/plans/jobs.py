@@ -381,7 +381,7 @@ def train_random_forest_job(spark, source_dir):
 
 
 # Forest fits submitted at once during the search; each is a distributed MLlib job.
-SEARCH_PARALLELISM = 4
+SEARCH_PARALLELISM = 2
 
 
 def cv_leaderboard_job(spark, source_dir):

@@ -135,3 +135,28 @@ RECENCY_BASELINE_SCORES_SQL = (
     + LATEST_SNAPSHOT_SQL
     + ")"
 )
+
+# The store after adding engaged_minutes_7d with date {new_date}: earlier
+# dates {dates} read NULL in it.
+EVOLVED_STORE_SQL = (
+    "WITH old AS ("
+    + FEATURE_SNAPSHOT_SQL
+    + "), new AS ("
+    + FEATURE_SNAPSHOT_SQL.replace("{dates}", "{new_date}")
+    + """), minutes AS (
+  SELECT customer_id, COALESCE(SUM(minutes) FILTER (WHERE day >= DATE '{new_day}' - INTERVAL 7 DAY), 0) AS engaged_minutes_7d
+  FROM (
+    SELECT customer_id, CAST(ts AS DATE) AS day,
+           (MAX(FLOOR(EPOCH(ts))) - MIN(FLOOR(EPOCH(ts)))) / 60.0 + 1 AS minutes
+    FROM (SELECT DISTINCT txn_id, customer_id, ts, points FROM point_txns WHERE customer_id IS NOT NULL)
+    WHERE ts < TIMESTAMP '{new_day} 00:00:00' GROUP BY 1, 2
+  ) GROUP BY 1
+)
+SELECT *, CAST(NULL AS DOUBLE) AS engaged_minutes_7d FROM old
+UNION ALL
+SELECT new.*, minutes.engaged_minutes_7d FROM new LEFT JOIN minutes USING (customer_id)
+"""
+)
+
+# Every delivered transaction once, all six columns.
+STREAM_LEDGER_DEDUP_SQL = "SELECT DISTINCT * FROM point_txns"
