@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streakline.config import DEFAULT_PRODUCT_NAMES, slug
-from streakline.functions.sizing import broadcast_if_small
 
-# The catalog is a dimension; it is broadcast only under this many rows.
-CATALOG_BROADCAST_ROWS = 100_000
+# The catalog is a small dimension.  It carries no broadcast hint: Spark
+# broadcasts it when its measured size (file statistics at planning, the
+# materialised shuffle under adaptive execution) is under the broadcast
+# threshold, and falls back to a shuffle join otherwise.
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -32,10 +33,7 @@ def enrich_ledger(ledger: DataFrame, lines: DataFrame, catalog: DataFrame) -> Da
     transactions outside the ledger drop out; unknown or NULL products keep
     their line with a NULL name.
     """
-    names = broadcast_if_small(
-        catalog.select("product_id", "product_name").where(F.col("product_id").isNotNull()),
-        CATALOG_BROADCAST_ROWS,
-    )
+    names = catalog.select("product_id", "product_name").where(F.col("product_id").isNotNull())
     named_lines = distinct_lines(lines).join(names, "product_id", "left")
     return ledger.join(named_lines, "txn_id", "left").select(
         "txn_id", "customer_id", "ts", "points", "item_id", "product_id", "product_name"
@@ -68,7 +66,7 @@ def lines_per_txn(
     ``(txn_id, item_id)`` and the count per ``txn_id`` both run inside that
     partitioning, so the table is shuffled a single time.
     """
-    slot_map = broadcast_if_small(listed_products(catalog, product_names), CATALOG_BROADCAST_ROWS)
+    slot_map = listed_products(catalog, product_names)
     per_line = (
         lines.select("txn_id", "item_id", "product_id")
         .repartition("txn_id")

@@ -225,20 +225,16 @@ def with_panel(history: DataFrame, calendar: DataFrame) -> DataFrame:
     ``calendar`` has one row per snapshot date, bounded by the spine, and is
     broadcast.
     """
-    joined = history.join(F.broadcast(calendar), "as_of", "left")
     by_day = F.map_from_entries(F.col("_panel"))
     counts = F.transform(
         F.col("_calendar"), lambda c: F.coalesce(F.try_element_at(by_day, c), F.lit(0).cast("bigint"))
     )
-    joined = joined.withColumn("_counts", counts)
     deltas = F.filter(
-        F.transform(
-            F.col("_counts"),
-            lambda x, i: F.when(i > 0, x - F.element_at(F.col("_counts"), i)),
-        ),
+        F.transform(counts, lambda x, i: F.when(i > 0, x - F.element_at(counts, i))),
         lambda d: d.isNotNull(),
     )
-    return joined.withColumn("_deltas", deltas)
+    joined = history.join(F.broadcast(calendar), "as_of", "left")
+    return joined.select("*", counts.alias("_counts"), deltas.alias("_deltas"))
 
 
 def _sum_if(arr: Column, keep, value) -> Column:
@@ -249,8 +245,8 @@ def _sum_if(arr: Column, keep, value) -> Column:
     )
 
 
-def momentum_cols(cfg: FeatureConfig = DEFAULT_CONFIG, empty_as_zero: bool | None = None) -> list[Column]:
-    """delta_days, gains (G), losses (L), net_gain; NULL when there is no delta."""
+def momentum_exprs(cfg: FeatureConfig = DEFAULT_CONFIG, empty_as_zero: bool | None = None) -> dict[str, Column]:
+    """delta_days, gains (G), losses (L) and net_gain; NULL when there is no delta."""
     zero = cfg.empty_as_zero if empty_as_zero is None else empty_as_zero
     deltas = F.col("_deltas")
     has = F.size(deltas) > 0
@@ -260,17 +256,22 @@ def momentum_cols(cfg: FeatureConfig = DEFAULT_CONFIG, empty_as_zero: bool | Non
         gains = F.coalesce(gains, F.lit(0).cast("bigint"))
         losses = F.coalesce(losses, F.lit(0).cast("bigint"))
     net = F.aggregate(deltas, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-    return [
-        F.when(has, F.size(deltas).cast("bigint")).alias("delta_days"),
-        F.when(has, gains).alias("gains"),
-        F.when(has, losses).alias("losses"),
-        F.when(has, net).alias("net_gain"),
-    ]
+    return {
+        "delta_days": F.when(has, F.size(deltas).cast("bigint")),
+        "gains": F.when(has, gains),
+        "losses": F.when(has, losses),
+        "net_gain": F.when(has, net),
+    }
 
 
-def rsi_cols() -> list[Column]:
-    """Expects ``gains`` and ``losses`` columns (from ``momentum_cols``)."""
-    g, l = F.col("gains"), F.col("losses")
+def momentum_cols(cfg: FeatureConfig = DEFAULT_CONFIG, empty_as_zero: bool | None = None) -> list[Column]:
+    return [e.alias(n) for n, e in momentum_exprs(cfg, empty_as_zero).items()]
+
+
+def rsi_cols(gains: Column | None = None, losses: Column | None = None) -> list[Column]:
+    """Raw, smoothed and guarded RSI of ``gains`` and ``losses`` (columns of those names by default)."""
+    g = F.col("gains") if gains is None else gains
+    l = F.col("losses") if losses is None else losses
     return [
         rsi_raw(g, l).alias("rsi_raw"),
         rsi_smoothed(g, l).alias("rsi_smoothed"),
@@ -297,11 +298,8 @@ def feature_names(cfg: FeatureConfig = DEFAULT_CONFIG) -> list[str]:
 
 
 def snapshot_columns(paneled: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The stored row: as_of, customer_id and the 51 features in order."""
-    staged = paneled.select(
-        "*", *momentum_cols(cfg)
-    )
-    staged = staged.select("*", *rsi_cols())
+    """The stored row: as_of, customer_id and the 51 features in order, in one projection."""
+    m = momentum_exprs(cfg)
     cols = (
         tenure_recency_cols()
         + txn_frequency_cols()
@@ -313,11 +311,13 @@ def snapshot_columns(paneled: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) ->
         + trailing_points_cols(cfg)
         + points_intensity_cols(cfg)
         + [F.col("_minutes").alias("engaged_minutes")]
-        + [F.col("rsi_raw"), F.col("rsi_smoothed"), F.col("rsi_guarded"), F.col("net_gain")]
+        + rsi_cols(m["gains"], m["losses"])
+        + [m["net_gain"].alias("net_gain")]
         + gap_cols()
     )
-    out = staged.select(*KEYS, *cols)
-    assert out.columns[2:] == feature_names(cfg)
+    out = paneled.select(*KEYS, *cols)
+    if out.columns[2:] != feature_names(cfg):
+        raise AssertionError("feature columns out of order")
     return out
 
 
