@@ -14,7 +14,7 @@ functions.  No customer-by-day cross product is ever built.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,6 +99,103 @@ def customer_history(history: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) ->
     return history.groupBy(*KEYS).agg(*aggs)
 
 
+def customer_history_by_window(daily: DataFrame, dates, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The same partials as ``customer_history`` for many dates, in one pass.
+
+    Each customer's daily rows are stacked with one grid row per listed date
+    after the customer's first active day, ordered by date, and every
+    partial is a window aggregate over a range frame ending the day before
+    the grid row: unbounded for lifetime values, ``N`` days for window
+    ``N``.  Work per customer is proportional to its active days plus the
+    listed dates, instead of their product.
+    """
+    listed = sorted(set(dates))
+    t = F.col("_t")
+    stacked_daily = daily.withColumn("_t", F.unix_date("day")).withColumn("_grid", F.lit(False))
+    first = daily.groupBy("customer_id").agg(F.min("day").alias("_first"))
+    grid = first.select(
+        "customer_id",
+        F.explode(F.filter(F.array(*[F.lit(d) for d in listed]), lambda d: d > F.col("_first"))).alias("as_of"),
+    ).select("customer_id", F.unix_date("as_of").alias("_t"), F.lit(True).alias("_grid"))
+    stacked = stacked_daily.unionByName(grid, allowMissingColumns=True)
+
+    ordered = Window.partitionBy("customer_id").orderBy(t)
+    life = ordered.rangeBetween(Window.unboundedPreceding, -1)
+
+    def last(n: int):
+        return ordered.rangeBetween(-n, -1)
+
+    day = F.col("day")
+    cols: list[Column] = [
+        F.min(day).over(life).alias("_first_day"),
+        F.max(day).over(life).alias("_last_day"),
+        F.count(day).over(life).alias("_active_days"),
+        F.sum("txn_count").over(life).alias("_txn_count"),
+        *[
+            F.sum(F.when(F.dayofweek(day) == k, F.col("row_count")).otherwise(0)).over(life).alias(f"_rows_dow_{k}")
+            for k in range(1, 8)
+        ],
+        *[F.sum(f"rows_{name}").over(life).alias(f"_rows_{name}") for name, _, _ in DAYPARTS],
+        F.sum("line_count").over(life).alias("_line_count"),
+        *[F.sum(f"lines_{sl}").over(life).alias(f"_lines_{sl}") for sl in cfg.product_slugs],
+        F.sum("points_net").over(life).alias("_points_net"),
+        F.sum("points_abs").over(life).alias("_points_abs"),
+        F.sum("points_earned").over(life).alias("_points_earned"),
+        F.sum("points_spent").over(life).alias("_points_spent"),
+        F.sum("engaged_minutes").over(life).alias("_minutes"),
+        F.avg("engaged_minutes").over(life).alias("_avg_minutes"),
+    ]
+    for n in cfg.windows:
+        w = last(n)
+        cols += [
+            F.sum("txn_count").over(w).alias(f"_txn_{n}"),
+            F.count(day).over(w).alias(f"_days_{n}"),
+            (F.count(day).over(life) > F.count(day).over(w)).cast("int").alias(f"_older_{n}"),
+            F.coalesce(F.sum("points_earned").over(w), F.lit(0).cast("bigint")).alias(f"_earned_{n}"),
+            F.coalesce(F.sum("points_spent").over(w), F.lit(0).cast("bigint")).alias(f"_spent_{n}"),
+            F.sum("points_abs").over(w).alias(f"_abs_{n}"),
+            F.coalesce(F.sum("engaged_minutes").over(w), F.lit(0.0)).alias(f"_minutes_{n}"),
+            F.avg("engaged_minutes").over(w).alias(f"_avg_minutes_{n}"),
+        ]
+    entry = F.when(~F.col("_grid"), F.struct(day.alias("day"), F.col("txn_count").alias("txn_count")))
+    cols.append(F.collect_list(entry).over(last(cfg.panel_days)).alias("_panel"))
+    gap = F.col("gap_days")
+    cols += [
+        F.count(gap).over(life).alias("_gap_n"),
+        F.avg(gap).over(life).alias("_gap_mean"),
+        F.sort_array(F.collect_list(gap).over(life)).alias("_gap_list"),
+        F.max(gap).over(life).alias("_gap_max"),
+        F.stddev_samp(gap).over(life).alias("_gap_std"),
+        F.sum(F.when(gap > cfg.long_gap_days, 1).otherwise(0)).over(life).cast("bigint").alias("_long_gaps"),
+    ]
+    return (
+        stacked.select("customer_id", "_t", "_grid", *cols)
+        .where(F.col("_grid"))
+        .withColumn("_gap_median", _sorted_median(F.col("_gap_list")))
+        .select(F.date_from_unix_date("_t").alias("as_of"), "customer_id", *_history_columns(cfg))
+    )
+
+
+def _sorted_median(arr: Column) -> Column:
+    """Median of a sorted numeric array: the middle value, or the mean of the two middle ones."""
+    n = F.size(arr)
+    upper = F.element_at(arr, (n / 2).cast("int") + 1).cast("double")
+    lower = F.element_at(arr, F.greatest((n / 2).cast("int"), F.lit(1))).cast("double")
+    return F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, upper).otherwise((lower + upper) / 2.0)
+
+
+def _history_columns(cfg: FeatureConfig) -> list[str]:
+    names = ["_first_day", "_last_day", "_active_days", "_txn_count"]
+    names += [f"_rows_dow_{k}" for k in range(1, 8)] + [f"_rows_{n}" for n, _, _ in DAYPARTS]
+    names += ["_line_count"] + [f"_lines_{sl}" for sl in cfg.product_slugs]
+    names += ["_points_net", "_points_abs", "_points_earned", "_points_spent", "_minutes", "_avg_minutes"]
+    for n in cfg.windows:
+        names += [f"_txn_{n}", f"_days_{n}", f"_older_{n}", f"_earned_{n}", f"_spent_{n}", f"_abs_{n}"]
+        names += [f"_minutes_{n}", f"_avg_minutes_{n}"]
+    names += ["_panel", "_gap_n", "_gap_mean", "_gap_median", "_gap_max", "_gap_std", "_long_gaps"]
+    return names
+
+
 # --- feature families: projections of ``customer_history`` -----------------
 
 

@@ -91,26 +91,41 @@ def history(
     as_of,
     cfg: FeatureConfig = DEFAULT_CONFIG,
     daily: DataFrame | None = None,
+    method: str = "auto",
 ) -> DataFrame:
-    """Per (as_of, customer_id) partials, with the momentum panel attached."""
+    """Per (as_of, customer_id) partials, with the momentum panel attached.
+
+    One date aggregates the daily rows before it.  Several dates use one
+    windowed pass per customer (``method="window"``); ``method="spine"``
+    pairs each daily row with every later date instead, which costs
+    active days × dates per customer and is kept for cross-checking.
+    """
     dates = _dates(as_of)
     if not dates:
         raise ValueError("at least one snapshot date is required")
     if daily is None:
         daily = build_daily(sources, cfg, before=max(dates))
     spine = spine_frame(sources.spark, dates)
-    single = dates[0] if len(dates) == 1 else None
-    hist = snap.customer_history(snap.daily_before(daily, spine, single), cfg)
+    if len(dates) == 1 and method != "window":
+        hist = snap.customer_history(snap.daily_before(daily, spine, dates[0]), cfg)
+    elif method == "spine":
+        hist = snap.customer_history(snap.daily_before(daily, spine), cfg)
+    else:
+        hist = snap.customer_history_by_window(daily, dates, cfg)
     days = calendar_days(sources.transactions, dates, cfg.panel_days)
     calendar = snap.panel_calendar(days, spine, cfg)
     return snap.with_panel(hist, calendar)
 
 
 def feature_snapshot(
-    sources: LedgerSources, as_of, cfg: FeatureConfig = DEFAULT_CONFIG, daily: DataFrame | None = None
+    sources: LedgerSources,
+    as_of,
+    cfg: FeatureConfig = DEFAULT_CONFIG,
+    daily: DataFrame | None = None,
+    method: str = "auto",
 ) -> DataFrame:
     """as_of, customer_id and the 51 features for every customer with history."""
-    return snap.snapshot_columns(history(sources, as_of, cfg, daily), cfg)
+    return snap.snapshot_columns(history(sources, as_of, cfg, daily, method), cfg)
 
 
 def _family(sources, as_of, cols, cfg=DEFAULT_CONFIG) -> DataFrame:

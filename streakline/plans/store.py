@@ -2,10 +2,10 @@
 
 A backfill computes many snapshot dates in one Spark job per chunk of
 dates: the customer-day rollup is built once (and checkpointed when there
-is more than one chunk), then joined to a broadcast spine of the chunk's
-dates, so no date rescans the ledger.  Each chunk replaces exactly its
-dates' partitions, so a backfill stopped partway and started again ends
-with the same table.
+is more than one chunk), then each chunk is one windowed pass over every
+customer's days and the chunk's dates, so no date rescans the ledger.
+Each chunk replaces exactly its dates' partitions, so a backfill stopped
+partway and started again ends with the same table.
 """
 
 from __future__ import annotations
@@ -21,11 +21,18 @@ from streakline.operators import snapshot as snap
 from streakline.plans import features as fx
 from streakline.plans.workspace import require_checkpoint_dir
 from streakline.sources.spine import spine_frame
-from streakline.sources.store import read_partitions, read_table, replace_partitions
+from streakline.sources.store import (
+    merged_schema,
+    read_partitions,
+    read_table,
+    replace_partitions,
+    stored_schema,
+)
 
-# Snapshot dates per Spark job in a backfill.  The spine join multiplies
-# customer-days by the dates after them, so long daily ranges run in chunks.
-DEFAULT_CHUNK_DAYS = 31
+# Snapshot dates per Spark job in a backfill.  A chunk is the unit of
+# commit (and of rework after a failure); each costs one pass over the
+# daily rollup.
+DEFAULT_CHUNK_DAYS = 92
 
 
 def store_order(cfg: FeatureConfig = DEFAULT_CONFIG) -> list[str]:
@@ -48,12 +55,31 @@ def backfill_store(
     if len(chunks) > 1:
         require_checkpoint_dir(sources.spark)
         daily = daily.checkpoint()
+    first = first_active_day(sources.transactions, max(listed))
+    stored = stored_schema(sources.spark, store_path)
     for chunk in chunks:
         rows = fx.feature_snapshot(sources, chunk, cfg, daily=daily)
-        replace_partitions(rows, store_path, chunk)
+        empty = [d for d in chunk if first is None or d <= first]
+        replace_partitions(rows, store_path, chunk, empty_dates=empty, stored=stored)
+        stored = merged_schema(stored, rows.schema)
     return read_store(sources.spark, store_path, listed, cfg)
 
 
+def first_active_day(transactions: DataFrame, before: dt.date):
+    """The earliest ledger day before ``before``; snapshots up to it are empty.
+
+    A scan of two columns with the date bound pushed to Parquet.
+    """
+    row = (
+        transactions.where(
+            F.col("customer_id").isNotNull() & (F.col("ts") < F.lit(before).cast("timestamp_ntz"))
+        )
+        .agg(F.min(F.to_date("ts")).alias("first"))
+        .first()
+    )
+    return row["first"]
+
+
 def read_store(spark, store_path: str, dates=None, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """The store's rows of the listed dates (all when None); empty if there is no store."""
     df = read_partitions(spark, store_path, dates, order=store_order(cfg))

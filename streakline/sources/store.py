@@ -4,10 +4,14 @@
 partition replace:
 
 * the partitions of the listed dates are replaced, all others keep their
-  files: listed partitions that exist are first cleared with a static
-  ``INSERT OVERWRITE`` (a metadata-sized operation), then the new rows are
-  written with dynamic partition overwrite, so a listed date that came out
-  empty ends with no rows;
+  files: new rows are written with dynamic partition overwrite, and a
+  listed date that receives no rows is cleared with a static
+  ``INSERT OVERWRITE`` (a metadata-sized operation).  Callers that know
+  which dates are empty say so; otherwise every existing listed partition
+  is cleared first;
+* rows are hash-partitioned on the date before writing, so each date is
+  written by one task into few files (capped in rows per file) instead of
+  every task writing a small file into every date;
 * a row whose date is not listed fails the write before anything commits;
 * a column whose type differs from the stored one is rejected before
   anything is written; new columns are added (readers merge schemas).
@@ -46,6 +50,14 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     return None if df is None else df.schema
 
 
+def merged_schema(old: T.StructType | None, new: T.StructType) -> T.StructType:
+    """The table schema after writing ``new`` into a table with ``old``."""
+    if old is None:
+        return new
+    known = {f.name for f in old.fields}
+    return T.StructType(list(old.fields) + [f for f in new.fields if f.name not in known])
+
+
 def check_compatible(new: T.StructType, old: T.StructType | None) -> list[str]:
     """Raise on a retyped column; return the columns the write adds."""
     if old is None:
@@ -87,16 +99,33 @@ def _clear_partitions(spark: SparkSession, path: str, column: str, dates: Sequen
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+# Rows per written file; a date larger than this is split into several files.
+MAX_ROWS_PER_FILE = 2_000_000
+
+
 def replace_partitions(
-    df: DataFrame, path: str, dates: Sequence[dt.date], column: str = "as_of"
+    df: DataFrame,
+    path: str,
+    dates: Sequence[dt.date],
+    column: str = "as_of",
+    empty_dates: Sequence[dt.date] | None = None,
+    stored: T.StructType | None | str = "read",
 ) -> None:
     """Replace exactly the ``dates`` partitions of the table at ``path``.
 
+    ``empty_dates``: listed dates known to receive no rows.  When given,
+    only those are cleared; when None, every listed partition that exists
+    is cleared before the write.
+    ``stored``: the table's schema when the caller already holds it (None
+    for no table yet); by default it is read, which lists every partition.
     """
     spark = df.sparkSession
     listed = sorted(set(dates))
-    check_compatible(df.schema, stored_schema(spark, path))
-    _clear_partitions(spark, path, column, listed)
+    check_compatible(df.schema, stored_schema(spark, path) if stored == "read" else stored)
+    if empty_dates is None:
+        _clear_partitions(spark, path, column, listed)
+    else:
+        _clear_partitions(spark, path, column, sorted(set(empty_dates) & set(listed)))
     guarded = df.withColumn(
         column,
         F.when(F.col(column).isin(listed), F.col(column)).otherwise(
@@ -106,8 +135,10 @@ def replace_partitions(
         ),
     )
     (
-        guarded.write.mode("overwrite")
+        guarded.repartition(column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .partitionBy(column)
         .parquet(path)
     )

@@ -95,3 +95,15 @@ def test_stale_dates_count_late_transactions_before_each_date(spark):
     # Ingestion equals transaction time in the hand-made ledger: t05, t06 and t14
     # (29 Feb) are late and in the history of 1 March only.
     assert got == {dt.date(2024, 3, 1): 3}
+
+
+@pytest.mark.parametrize("grain", ["line", "transaction"])
+def test_windowed_history_equals_pairing_every_day_with_every_date(spark, grain):
+    import dataclasses
+
+    cfg = dataclasses.replace(golden.CONFIG, grain=grain)
+    src = golden.sources(spark)
+    dates = [dt.date(2023, 12, 1) + dt.timedelta(days=i) for i in range(0, 130, 3)]
+    window = fx.feature_snapshot(src, dates, cfg, method="window")
+    pairs = fx.feature_snapshot(src, dates, cfg, method="spine")
+    assert sorted(map(tuple, window.collect())) == sorted(map(tuple, pairs.collect()))
