@@ -2,9 +2,10 @@
 
 Means, extremes and missing rates are one wide aggregation (partial
 aggregation on every task, one small row out), then turned into one row
-per feature.  Quantiles work on the long form (feature, value), grouped by
-feature, so the features spread over tasks; the approximate versions keep
-a bounded sketch per feature instead of every distinct value.
+per feature.  Quantiles work on the long form (feature, value): the exact
+ones through a sketch-bracketed second pass (``quantiles.exact_quantiles``),
+so no task ever holds a feature's full set of values; the approximate ones
+keep only the bounded sketch.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streakline.operators.quantiles import exact_quantiles
+
 # Rank accuracy of approximate quantiles: error at most n / APPROX_ACCURACY.
 APPROX_ACCURACY = 10_000
 
@@ -64,48 +67,59 @@ def long_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] =
     return long.where(F.col("value").isNotNull())
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
 def describe_features(rows: DataFrame, features: Sequence[str], approximate: bool = False) -> DataFrame:
     """count, mean, std, min, quartiles and max of the present values."""
     v = F.col("value")
-    if approximate:
-        q = F.percentile_approx(v, [0.25, 0.5, 0.75], APPROX_ACCURACY)
-    else:
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    stats = long_values(rows, features).groupBy("feature").agg(
+    long = long_values(rows, features)
+    aggs = [
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        q.alias("_q"),
         F.max(v).alias("max"),
-    )
+    ]
+    if approximate:
+        aggs.append(F.percentile_approx(v, list(QUARTILES), APPROX_ACCURACY).alias("_q"))
+    stats = long.groupBy("feature").agg(*aggs)
+    if approximate:
+        quart = stats.select("feature", *[F.col("_q")[i].cast("double").alias(f"_q{i}") for i in range(3)])
+    else:
+        exact = exact_quantiles(long, ["feature"], QUARTILES)
+        quart = exact.groupBy("feature").pivot("q", [0, 1, 2]).agg(F.first("quantile"))
+        quart = quart.select("feature", *[F.col(str(i)).alias(f"_q{i}") for i in range(3)])
     names = rows.sparkSession.createDataFrame([(f,) for f in features], "feature string")
-    return names.join(stats, "feature", "left").select(
-        "feature",
-        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-        "mean",
-        "std",
-        "min",
-        F.col("_q")[0].cast("double").alias("p25"),
-        F.col("_q")[1].cast("double").alias("p50"),
-        F.col("_q")[2].cast("double").alias("p75"),
-        "max",
+    return (
+        names.join(stats.drop("_q"), "feature", "left")
+        .join(quart, "feature", "left")
+        .select(
+            "feature",
+            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+            "mean",
+            "std",
+            "min",
+            F.col("_q0").alias("p25"),
+            F.col("_q1").alias("p50"),
+            F.col("_q2").alias("p75"),
+            "max",
+        )
     )
 
 
 def class_medians(
     rows: DataFrame, features: Sequence[str], label: str = "is_active", approximate: bool = False
 ) -> DataFrame:
-    v = F.col("value")
-
-    def med(cls: int) -> Column:
-        x = F.when(F.col(label) == cls, v)
-        if approximate:
-            return F.percentile_approx(x, 0.5, APPROX_ACCURACY).cast("double")
-        return F.median(x)
-
-    stats = long_values(rows, features, keep=[label]).groupBy("feature").agg(
-        med(0).alias("median_inactive"), med(1).alias("median_active")
-    )
+    long = long_values(rows, features, keep=[label])
+    if approximate:
+        meds = long.groupBy("feature", label).agg(
+            F.percentile_approx("value", 0.5, APPROX_ACCURACY).cast("double").alias("quantile")
+        )
+    else:
+        meds = exact_quantiles(long, ["feature", label], [0.5])
+    wide = meds.groupBy("feature").pivot(label, [0, 1]).agg(F.first("quantile"))
     names = rows.sparkSession.createDataFrame([(f,) for f in features], "feature string")
-    return names.join(stats, "feature", "left").select("feature", "median_inactive", "median_active")
+    return names.join(wide, "feature", "left").select(
+        "feature", F.col("0").alias("median_inactive"), F.col("1").alias("median_active")
+    )

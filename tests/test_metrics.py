@@ -60,3 +60,26 @@ def test_tail_fill_learns_from_train_only(spark):
     assert fills == {"gap_mean": 15.0}
     empty = spark.createDataFrame([(None,)], "gap_mean double")
     assert imputation.fill_values_dict(imputation.end_tail_fill_values(empty, ["gap_mean"])) == {"gap_mean": 0.0}
+
+
+@pytest.mark.parametrize("accuracy", [2, 50, 100_000])
+def test_exact_quantiles_match_full_sort(spark, accuracy):
+    from pyspark.sql import functions as F
+
+    from streakline.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(accuracy)
+    # Ties, a single-value group and a long continuous group.
+    rows = [("ties", rnd.choice([0.0, 0.0, 1.0, 2.5])) for _ in range(4000)]
+    rows += [("cont", rnd.random() * 1000 - 500) for _ in range(6000)]
+    rows += [("one", 3.0)]
+    df = spark.createDataFrame(rows, "feature string, value double")
+    probs = [0.1, 0.25, 0.5, 0.75, 1.0]
+    got = {(r["feature"], r["q"]): r["quantile"] for r in exact_quantiles(df, ["feature"], probs, accuracy).collect()}
+    for name in ("ties", "cont", "one"):
+        xs = sorted(v for f, v in rows if f == name)
+        for i, p in enumerate(probs):
+            h = p * (len(xs) - 1)
+            k = int(h)
+            want = xs[k] + (h - k) * (xs[min(k + 1, len(xs) - 1)] - xs[k])
+            assert got[(name, i)] == pytest.approx(want, abs=1e-9)
