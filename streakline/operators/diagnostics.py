@@ -75,28 +75,28 @@ def describe_features(rows: DataFrame, features: Sequence[str], approximate: boo
     v = F.col("value")
     long = long_values(rows, features)
     aggs = [
-        F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
     ]
     if approximate:
-        aggs.append(F.percentile_approx(v, list(QUARTILES), APPROX_ACCURACY).alias("_q"))
-    stats = long.groupBy("feature").agg(*aggs)
-    if approximate:
+        stats = long.groupBy("feature").agg(
+            F.count(v).alias("n"), *aggs, F.percentile_approx(v, list(QUARTILES), APPROX_ACCURACY).alias("_q")
+        )
         quart = stats.select("feature", *[F.col("_q")[i].cast("double").alias(f"_q{i}") for i in range(3)])
+        stats = stats.drop("_q")
     else:
-        exact = exact_quantiles(long, ["feature"], QUARTILES)
+        exact, stats = exact_quantiles(long, ["feature"], QUARTILES, extra=aggs)
         quart = exact.groupBy("feature").pivot("q", [0, 1, 2]).agg(F.first("quantile"))
         quart = quart.select("feature", *[F.col(str(i)).alias(f"_q{i}") for i in range(3)])
     names = rows.sparkSession.createDataFrame([(f,) for f in features], "feature string")
     return (
-        names.join(stats.drop("_q"), "feature", "left")
+        names.join(stats, "feature", "left")
         .join(quart, "feature", "left")
         .select(
             "feature",
-            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("count"),
             "mean",
             "std",
             "min",
@@ -117,7 +117,7 @@ def class_medians(
             F.percentile_approx("value", 0.5, APPROX_ACCURACY).cast("double").alias("quantile")
         )
     else:
-        meds = exact_quantiles(long, ["feature", label], [0.5])
+        meds, _ = exact_quantiles(long, ["feature", label], [0.5])
     wide = meds.groupBy("feature").pivot(label, [0, 1]).agg(F.first("quantile"))
     names = rows.sparkSession.createDataFrame([(f,) for f in features], "feature string")
     return names.join(wide, "feature", "left").select(

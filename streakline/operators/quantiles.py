@@ -6,21 +6,24 @@ and is x_k + (h - k)(x_{k+1} - x_k) with k = floor(h).
 1. A bounded sketch (``percentile_approx``) per group gives, for each q, a
    value just below and one just above position h: its rank error is at
    most n / accuracy, so probes at q ± 3 / accuracy bracket the position.
-2. One pass counts the values below each bracket exactly and keeps the
-   distinct values inside the brackets with their counts.  A bracket holds
-   about 6n / accuracy values, so this table is small.
+   Other per-group aggregates ride along in the same pass.
+2. One more pass keeps, per group and q, the distinct values inside the
+   bracket with their counts, and one count of the values below it
+   (grouped under a NULL value).  A bracket holds about 6n / accuracy
+   values, so this table is small, and partial aggregation shrinks the
+   below-bracket rows to one per task.
 3. Running counts over that table locate x_k and x_{k+1}.
 
-A bracket that turns out not to contain its positions (possible only
-through the sketch's error bound being exceeded) is redone over the
-group's full range, which is exact in every case.
+The result (groups × quantiles rows) is collected once and checked: a
+bracket that does not hold both positions (only if the sketch exceeded its
+error bound) is redone over the group's full range, which is exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streakline.functions.sizing import broadcast_if_small
@@ -30,26 +33,23 @@ SKETCH_ACCURACY = 100_000
 
 def _resolve(long: DataFrame, keys: list[str], brackets: DataFrame, probs: Sequence[float]) -> DataFrame:
     """Exact values at the bracketed positions; ``brackets`` has keys, n, lo_i, hi_i."""
-    joined = long.join(broadcast_if_small(brackets), keys)
     v = F.col("value")
-    below = joined.groupBy(*keys).agg(
-        *[F.count_if(v < F.col(f"lo_{i}")).alias(f"below_{i}") for i in range(len(probs))]
-    )
-    inside = F.filter(
-        F.array(*[F.when((v >= F.col(f"lo_{i}")) & (v <= F.col(f"hi_{i}")), F.lit(i)) for i in range(len(probs))]),
-        lambda x: x.isNotNull(),
+    joined = long.join(broadcast_if_small(brackets), keys)
+    entries = F.filter(
+        F.array(
+            *[
+                F.when(v < F.col(f"lo_{i}"), F.struct(F.lit(i).alias("q"), F.lit(None).cast("double").alias("v")))
+                .when(v <= F.col(f"hi_{i}"), F.struct(F.lit(i).alias("q"), v.alias("v")))
+                for i in range(len(probs))
+            ]
+        ),
+        lambda e: e.isNotNull(),
     )
-    candidates = (
-        joined.select(*keys, "value", inside.alias("_in"))
-        .where(F.size("_in") > 0)
-        .select(*keys, "value", F.explode("_in").alias("q"))
-        .groupBy(*keys, "q", "value")
+    counted = (
+        joined.select(*keys, F.explode(entries).alias("_e"))
+        .groupBy(*keys, F.col("_e.q").alias("q"), F.col("_e.v").alias("value"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    below_long = below.select(
-        *keys,
-        F.explode(F.array(*[F.struct(F.lit(i).alias("q"), F.col(f"below_{i}").alias("below")) for i in range(len(probs))])).alias("_b"),
-    ).select(*keys, "_b.q", "_b.below")
     positions = brackets.select(
         *keys,
         "n",
@@ -66,18 +66,17 @@ def _resolve(long: DataFrame, keys: list[str], brackets: DataFrame, probs: Seque
             )
         ).alias("_p"),
     ).select(*keys, "n", "_p.q", "_p.k", "_p.frac")
-    ordered = Window.partitionBy(*keys, "q").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = (
-        candidates.join(below_long, [*keys, "q"])
-        .withColumn("cum", F.col("below") + F.sum("c").over(ordered))
-        .join(positions, [*keys, "q"])
+    ordered = Window.partitionBy(*keys, "q").orderBy(F.col("value").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    cum = counted.withColumn("cum", F.sum("c").over(ordered)).join(positions, [*keys, "q"])
     k1 = F.least(F.col("k") + 1, F.col("n") - 1)
+    inside = F.col("value").isNotNull()
     picked = cum.groupBy(*keys, "q").agg(
-        F.min(F.when(F.col("cum") >= F.col("k") + 1, F.col("value"))).alias("x_k"),
-        F.min(F.when(F.col("cum") >= k1 + 1, F.col("value"))).alias("x_k1"),
+        F.min(F.when(inside & (F.col("cum") >= F.col("k") + 1), F.col("value"))).alias("x_k"),
+        F.min(F.when(inside & (F.col("cum") >= k1 + 1), F.col("value"))).alias("x_k1"),
         F.first("frac").alias("frac"),
-        F.first("below").alias("below"),
+        F.coalesce(F.max(F.when(~inside, F.col("c"))), F.lit(0)).alias("below"),
         F.first("k").alias("k"),
         F.first(k1).alias("k1"),
         F.max("cum").alias("top"),
@@ -93,14 +92,32 @@ def _resolve(long: DataFrame, keys: list[str], brackets: DataFrame, probs: Seque
 
 
 def exact_quantiles(
-    long: DataFrame, keys: Sequence[str], probs: Sequence[float], accuracy: int = SKETCH_ACCURACY
-) -> DataFrame:
-    """keys, q (index into ``probs``) and the exact interpolated quantile.
+    long: DataFrame,
+    keys: Sequence[str],
+    probs: Sequence[float],
+    accuracy: int = SKETCH_ACCURACY,
+    extra: Sequence[Column] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Exact interpolated quantiles of ``value`` per group of ``keys``.
 
-    ``long`` holds ``keys`` and a non-NULL double ``value``.  Groups
-    without values give no rows.
+    ``long`` holds ``keys`` and a non-NULL double ``value``.  Returns
+    (quantiles, group_stats): quantiles has keys, q (index into ``probs``)
+    and quantile; group_stats has keys, n and the ``extra`` aggregates,
+    computed in the same pass as the sketch.  Groups without values are
+    absent from both.
     """
+    spark = long.sparkSession
     keys = list(keys)
+    # Both passes run here and end in small collected results, so the long
+    # form is kept (memory, spilling to disk) only for this call.
+    long = long.persist()
+    try:
+        return _exact_quantiles(spark, long, keys, probs, accuracy, extra)
+    finally:
+        long.unpersist()
+
+
+def _exact_quantiles(spark, long, keys, probs, accuracy, extra):
     margin = 3.0 / accuracy
     probes = []
     for p in probs:
@@ -110,30 +127,40 @@ def exact_quantiles(
         F.percentile_approx("value", probes, accuracy).alias("_probe"),
         F.min("value").alias("_min"),
         F.max("value").alias("_max"),
+        *extra,
     )
-    brackets = sketch.select(
-        *keys,
-        "n",
-        "_min",
-        "_max",
-        *[F.col("_probe")[2 * i].alias(f"lo_{i}") for i in range(len(probs))],
-        *[F.col("_probe")[2 * i + 1].alias(f"hi_{i}") for i in range(len(probs))],
-    ).cache()
-    first = _resolve(long, keys, brackets.drop("_min", "_max"), probs)
-    expected = brackets.select(*keys, F.explode(F.array(*[F.lit(i) for i in range(len(probs))])).alias("q"))
-    found = first.where(F.col("quantile").isNotNull())
-    missing = expected.join(found.select(*keys, "q"), [*keys, "q"], "left_anti")
-    retry_keys = missing.select(*keys).distinct()
-    if retry_keys.limit(1).count() == 0:
-        brackets.unpersist()
-        return found
-    wide = brackets.join(retry_keys, keys).select(
-        *keys,
-        "n",
-        *[F.col("_min").alias(f"lo_{i}") for i in range(len(probs))],
-        *[F.col("_max").alias(f"hi_{i}") for i in range(len(probs))],
+    groups = sketch.collect()
+    stats = spark.createDataFrame(groups, sketch.schema).drop("_probe", "_min", "_max")
+    if not groups:
+        empty = spark.createDataFrame([], f"{', '.join(f'`{k}` {long.schema[k].dataType.simpleString()}' for k in keys)}, q int, quantile double")
+        return empty, stats
+    key_types = ", ".join(f"`{k}` {long.schema[k].dataType.simpleString()}" for k in keys)
+    bracket_schema = f"{key_types}, n long, " + ", ".join(
+        f"lo_{i} double, hi_{i} double" for i in range(len(probs))
     )
-    redone = _resolve(long.join(retry_keys, keys), keys, wide, probs)
-    result = found.join(retry_keys, keys, "left_anti").unionByName(redone)
-    brackets.unpersist()
-    return result
+
+    def brackets(rows, full_range: bool):
+        out = []
+        for r in rows:
+            bounds = []
+            for i in range(len(probs)):
+                lo = r["_min"] if full_range else r["_probe"][2 * i]
+                hi = r["_max"] if full_range else r["_probe"][2 * i + 1]
+                bounds += [float(lo), float(hi)]
+            out.append((*[r[k] for k in keys], r["n"], *bounds))
+        return spark.createDataFrame(out, bracket_schema)
+
+    first = _resolve(long, keys, brackets(groups, False), probs).collect()
+    good = [r for r in first if r["quantile"] is not None]
+    bad_keys = {tuple(r[k] for k in keys) for r in first if r["quantile"] is None}
+    seen = {(tuple(r[k] for k in keys), r["q"]) for r in first}
+    for g in groups:
+        key = tuple(g[k] for k in keys)
+        if any((key, i) not in seen for i in range(len(probs))):
+            bad_keys.add(key)
+    if bad_keys:
+        retry = [g for g in groups if tuple(g[k] for k in keys) in bad_keys]
+        redone = _resolve(long, keys, brackets(retry, True), probs).collect()
+        good = [r for r in good if tuple(r[k] for k in keys) not in bad_keys] + redone
+    result = spark.createDataFrame(good, f"{key_types}, q int, quantile double")
+    return result, stats

@@ -75,7 +75,9 @@ def test_exact_quantiles_match_full_sort(spark, accuracy):
     rows += [("one", 3.0)]
     df = spark.createDataFrame(rows, "feature string, value double")
     probs = [0.1, 0.25, 0.5, 0.75, 1.0]
-    got = {(r["feature"], r["q"]): r["quantile"] for r in exact_quantiles(df, ["feature"], probs, accuracy).collect()}
+    result, stats = exact_quantiles(df, ["feature"], probs, accuracy)
+    got = {(r["feature"], r["q"]): r["quantile"] for r in result.collect()}
+    assert {r["feature"]: r["n"] for r in stats.collect()} == {"ties": 4000, "cont": 6000, "one": 1}
     for name in ("ties", "cont", "one"):
         xs = sorted(v for f, v in rows if f == name)
         for i, p in enumerate(probs):
