@@ -1,4 +1,4 @@
-"""Reference SQL for the ledger-level queries, for DuckDB over the sources."""
+"""SQL restatements of the ledger-level queries, for DuckDB over the sources."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the feature-store, training-table and baseline queries.
+"""SQL restatements of the feature-store, training-table and baseline queries.
 
 Built on ``FEATURE_SNAPSHOT_SQL``: a store written by a backfill must equal
 the snapshots of its dates stacked.  Placeholders: ``{dates}`` (store

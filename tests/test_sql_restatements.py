@@ -1,4 +1,4 @@
-"""Spark jobs against their reference SQL on the test tables.
+"""Spark jobs against their SQL restatements on the test tables.
 
 Each job's result must equal, row for row (doubles to 6 places), the same
 definition written directly as SQL and run by DuckDB.  The odd-row tables
