@@ -80,16 +80,17 @@ def daily_rollup(txn_rows: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> Da
 
 
 def with_gaps(daily: DataFrame) -> DataFrame:
-    """Adds the previous active day and the gap to it, over all time.
+    """Adds the previous and next active days and the gap from the previous.
 
     The window holds one customer's active days, which the time span bounds
     (at most one row per calendar day), whatever the customer's row count.
     """
     by_customer = Window.partitionBy("customer_id").orderBy("day")
-    prev = F.lag("day").over(by_customer)
-    return daily.withColumn("prev_day", prev).withColumn(
-        "gap_days", F.datediff(F.col("day"), F.col("prev_day"))
-    )
+    return daily.select(
+        "*",
+        F.lag("day").over(by_customer).alias("prev_day"),
+        F.lead("day").over(by_customer).alias("next_day"),
+    ).withColumn("gap_days", F.datediff(F.col("day"), F.col("prev_day")))
 
 
 def activity_by_day(ledger: DataFrame) -> DataFrame:

@@ -108,17 +108,31 @@ def customer_history_by_window(daily: DataFrame, dates, cfg: FeatureConfig = DEF
     the grid row: unbounded for lifetime values, ``N`` days for window
     ``N``.  Work per customer is proportional to its active days plus the
     listed dates, instead of their product.
+
+    The sequence comes from one pass over the daily rows: each active day
+    yields itself and the listed dates after it up to the customer's next
+    active day (all later dates for the last one), so every date after the
+    first active day appears once, the daily pipeline is read once, and the
+    customer partitioning carries through to the window.  ``daily`` must
+    carry ``next_day`` (see ``daily.with_gaps``).
     """
     listed = sorted(set(dates))
     t = F.col("_t")
-    stacked_daily = daily.withColumn("_t", F.unix_date("day")).withColumn("_grid", F.lit(False))
-    first = daily.groupBy("customer_id").agg(F.min("day").alias("_first"))
-    grid = first.select(
+    owned = F.filter(
+        F.array(*[F.lit(d) for d in listed]),
+        lambda d: (d > F.col("day")) & (F.col("next_day").isNull() | (d <= F.col("next_day"))),
+    )
+    entries = F.concat(
+        F.array(F.struct(F.lit(False).alias("grid"), F.unix_date("day").alias("t"))),
+        F.transform(owned, lambda d: F.struct(F.lit(True).alias("grid"), F.unix_date(d).alias("t"))),
+    )
+    values = [c for c in daily.columns if c not in ("customer_id", "prev_day", "next_day")]
+    stacked = daily.select("customer_id", *values, F.explode(entries).alias("_e")).select(
         "customer_id",
-        F.explode(F.filter(F.array(*[F.lit(d) for d in listed]), lambda d: d > F.col("_first"))).alias("as_of"),
-    ).select("customer_id", F.unix_date("as_of").alias("_t"), F.lit(True).alias("_grid"))
-    stacked = stacked_daily.unionByName(grid, allowMissingColumns=True)
-
+        F.col("_e.t").alias("_t"),
+        F.col("_e.grid").alias("_grid"),
+        *[F.when(~F.col("_e.grid"), F.col(c)).alias(c) for c in values],
+    )
     ordered = Window.partitionBy("customer_id").orderBy(t)
     life = ordered.rangeBetween(Window.unboundedPreceding, -1)
 
