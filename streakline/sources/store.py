@@ -74,8 +74,10 @@ def check_compatible(new: T.StructType, old: T.StructType | None) -> list[str]:
 
 def _clear_partitions(spark: SparkSession, path: str, column: str, dates: Sequence[dt.date]) -> None:
     """Empty those of the given partitions that exist in the table."""
+    if not dates:
+        return
     stored = read_table(spark, path)
-    if not dates or stored is None or column not in stored.columns:
+    if stored is None or column not in stored.columns:
         return
     present = {r[column] for r in stored.select(column).distinct().collect()}
     dates = [d for d in dates if d in present]
