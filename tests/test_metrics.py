@@ -64,8 +64,6 @@ def test_tail_fill_learns_from_train_only(spark):
 
 @pytest.mark.parametrize("accuracy", [2, 50, 100_000])
 def test_exact_quantiles_match_full_sort(spark, accuracy):
-    from pyspark.sql import functions as F
-
     from streakline.operators.quantiles import exact_quantiles
 
     rnd = random.Random(accuracy)
