@@ -22,7 +22,7 @@ from streakline.operators import diagnostics, labels, metrics, sampling
 from streakline.plans import models, training_runs
 from streakline.plans import store as store_ops
 from streakline.plans import training_data as td
-from streakline.plans.workspace import table_path
+from streakline.plans.workspace import ensure_checkpoint_dir, table_path
 from streakline.sources.ledger import TRANSACTIONS, load_clean_ledger, read_sources
 from streakline.streaming import ledger_stream
 from streakline.sources.spine import snapshot_date_list
@@ -48,6 +48,7 @@ STORE_BUILT_AT = dt.datetime(2025, 6, 1, 0, 0, 0)
 
 
 def _sources(spark: SparkSession, source_dir: str) -> fx.LedgerSources:
+    ensure_checkpoint_dir(spark, source_dir)
     return fx.LedgerSources.read(spark, source_dir)
 
 

@@ -37,6 +37,15 @@ def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{workspace(spark, source_dir)}/{name}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession, source_dir: str) -> str:
+    """The session's checkpoint folder, or, only when the session names none,
+    a folder in the job workspace (which lives in the warehouse)."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
+        sc.setCheckpointDir(f"{workspace(spark, source_dir)}/_checkpoints")
+    return require_checkpoint_dir(spark)
+
+
 def require_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; lineage cuts go there and nowhere else."""
     sc = spark.sparkContext
