@@ -434,9 +434,13 @@ def daily_refresh_and_score_job(spark, source_dir, run_date: dt.date = DEFAULT_A
     """Write the run date's snapshot into the daily store, then score and store it."""
     sources = _sources(spark, source_dir)
     model = production_model(spark, source_dir)
-    store_path = table_path(spark, source_dir, "feature_store_daily")
-    rows = store_ops.backfill_store(sources, store_path, [run_date])
-    return training_runs.score_and_store(model, rows, table_path(spark, source_dir, "scores"), [run_date])
+    return training_runs.daily_refresh(
+        sources,
+        model,
+        table_path(spark, source_dir, "feature_store_daily"),
+        table_path(spark, source_dir, "scores"),
+        run_date,
+    )
 
 
 def ledger_to_scores_job(spark, source_dir):

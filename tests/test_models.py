@@ -88,3 +88,61 @@ def test_search_leaderboard_ranks_every_candidate(planted):
     board = training_runs.cv_leaderboard(planted, grid=grid).collect()
     assert len(board) == 2 and min(r["rank"] for r in board) == 1
     assert all(0.5 < r["mean_auc"] <= 1 for r in board)
+
+
+def test_model_input_matrix_fills_by_rule(spark):
+    from streakline.operators import imputation
+
+    # Two invented rows: one complete, one with every kind of missing value.
+    cols = ["gap_mean", "rsi_raw", "points_net", "share_dow_1"]
+    rows = spark.createDataFrame(
+        [
+            (dt.date(2024, 1, 1), "a", "train", 1, 4.0, 55.0, 7, 0.5),
+            (dt.date(2024, 1, 1), "b", "test", 0, None, float("nan"), None, None),
+        ],
+        "as_of date, customer_id string, split string, is_active int, gap_mean double, rsi_raw double, "
+        "points_net bigint, share_dow_1 double",
+    )
+    out = {r["customer_id"]: r for r in imputation.model_input_matrix(rows, cols, {"gap_mean": 12.0}).collect()}
+    assert (out["a"]["gap_mean"], out["a"]["rsi_raw"], out["a"]["points_net"]) == (4.0, 55.0, 7.0)
+    assert (out["b"]["gap_mean"], out["b"]["rsi_raw"], out["b"]["points_net"], out["b"]["share_dow_1"]) == (
+        12.0, 1.0, 0.0, 0.0,
+    )
+
+
+def test_forest_search_refits_the_best_candidate_and_logs(spark, planted, scratch_dir):
+    tables = training_runs.RunTables(
+        f"{scratch_dir}/metrics", f"{scratch_dir}/importance", f"{scratch_dir}/board", f"{scratch_dir}/models"
+    )
+    grid = [models.Candidate(10, 10), models.Candidate(10, 200)]
+    result = training_runs.train_forest_with_search(planted, tables, grid=grid)
+    run_ids = {r["run_id"] for r in result.collect()}
+    assert len(run_ids) == 1 and result.count() == 8
+    board = spark.read.parquet(tables.leaderboard).where(F.col("run_id").isin(list(run_ids))).collect()
+    best = min(board, key=lambda r: (r["rank"], r["num_trees"], r["min_leaf"]))
+    assert {r["params"] for r in result.collect()} == {f"num_trees={best['num_trees']},min_leaf={best['min_leaf']}"}
+    model = models.ModelRegistry(spark, tables.registry).load("production")
+    assert model.stages[-1].getNumTrees == best["num_trees"]
+
+
+def test_daily_refresh_replaces_only_its_date_and_history_lookup_is_exact(spark, planted, scratch_dir):
+    from tests import golden
+
+    model = models.fit_chain(planted, FEATURES, {}, models.forest(10, 10))
+    src = golden.sources(spark)
+    store, scores = f"{scratch_dir}/store", f"{scratch_dir}/scores"
+    # Default feature names, as the model was fitted on them.
+    # Results are lazy reads of the score table, so each is collected at once.
+    key = lambda df: sorted(tuple(r) for r in df.collect())
+    other = key(training_runs.daily_refresh(src, model, store, scores, dt.date(2024, 2, 1)))
+    first = key(training_runs.daily_refresh(src, model, store, scores, golden.AS_OF))
+    again = key(training_runs.daily_refresh(src, model, store, scores, golden.AS_OF))
+    assert first == again and len(first) == 5
+    stored = spark.read.parquet(scores)
+    assert stored.where(F.col("as_of") == dt.date(2024, 2, 1)).count() == len(other)
+    hist = training_runs.score_history(stored, "A").collect()
+    assert sorted(r["as_of"] for r in hist) == [dt.date(2024, 2, 1), golden.AS_OF]
+    assert training_runs.score_history(stored, "a").count() == 0
+    assert training_runs.score_history(stored, "A ").count() == 0
+    for r in hist:
+        assert abs(r["p_churn"] + r["p_active"] - 1) < 1e-9
