@@ -245,6 +245,14 @@ FEATURES = feature_names()
 
 
 def _training(spark, source_dir, label_window: str = "after"):
+    """The training rows of the monthly store, computed rather than re-read,
+    so jobs that only consume them never rewrite the shared table."""
+    return td.labelled_rows(
+        spark, monthly_store(spark, source_dir), _sources(spark, source_dir).transactions, label_window
+    )
+
+
+def _build_training(spark, source_dir, label_window: str):
     name = "training_table" if label_window == "after" else "training_table_within"
     return td.build_training_table(
         spark,
@@ -256,11 +264,11 @@ def _training(spark, source_dir, label_window: str = "after"):
 
 
 def build_training_table_job(spark, source_dir):
-    return _training(spark, source_dir, "after")
+    return _build_training(spark, source_dir, "after")
 
 
 def build_training_table_within_job(spark, source_dir):
-    return _training(spark, source_dir, "within")
+    return _build_training(spark, source_dir, "within")
 
 
 def label_rate_by_snapshot_job(spark, source_dir):

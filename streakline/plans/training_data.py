@@ -25,21 +25,34 @@ MAX_RECENCY = 84
 HORIZON = 28
 
 
-def build_training_table(
+def labelled_rows(
     spark: SparkSession,
     store_path: str,
     transactions: DataFrame,
-    target_path: str,
     label_window: str = "after",
     label_cutoff: dt.date = LABEL_CUTOFF,
     max_recency: int = MAX_RECENCY,
     horizon: int = HORIZON,
 ) -> DataFrame:
-    """Drop and rebuild the training table at ``target_path``; return it."""
+    """The training rows: eligible store rows with their labels (lazy)."""
     store = read_store(spark, store_path)
     rows = labels.eligible_rows(store, label_cutoff, max_recency)
     days = daily_ops.active_days(transactions)
-    labelled = labels.label_activity(rows, days, horizon, label_window)
+    return labels.label_activity(rows, days, horizon, label_window)
+
+
+def build_training_table(
+    spark: SparkSession,
+    store_path: str,
+    transactions: DataFrame,
+    target_path: str,
+    label_window: str = "after",
+    label_cutoff: dt.date = LABEL_CUTOFF,
+    max_recency: int = MAX_RECENCY,
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """Drop and rebuild the training table at ``target_path``; return it."""
+    labelled = labelled_rows(spark, store_path, transactions, label_window, label_cutoff, max_recency, horizon)
     replace_table(labelled, target_path)
     return spark.read.parquet(target_path)
 
