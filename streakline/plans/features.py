@@ -133,46 +133,57 @@ def _family(sources, as_of, cols, cfg=DEFAULT_CONFIG) -> DataFrame:
 
 
 def tenure_recency(sources, as_of, cfg=DEFAULT_CONFIG):
+    """Days from the first and from the last active day to the snapshot date."""
     return _family(sources, as_of, snap.tenure_recency_cols(), cfg)
 
 
 def txn_frequency(sources, as_of, cfg=DEFAULT_CONFIG):
+    """Distinct transactions before the date, and per active day."""
     return _family(sources, as_of, snap.txn_frequency_cols(), cfg)
 
 
 def weekday_mix(sources, as_of, cfg=DEFAULT_CONFIG):
+    """Ledger rows per weekday (1 = Sunday) over distinct transactions."""
     return _family(sources, as_of, snap.weekday_cols(), cfg)
 
 
 def daypart_mix(sources, as_of, cfg=DEFAULT_CONFIG):
+    """Ledger rows per six-hour part of the day over distinct transactions."""
     return _family(sources, as_of, snap.daypart_cols(), cfg)
 
 
 def product_mix(sources, as_of, cfg=DEFAULT_CONFIG):
+    """Share of distinct product lines carrying each listed product name."""
     return _family(sources, as_of, snap.product_cols(cfg), cfg)
 
 
 def trailing_frequency(sources, as_of, cfg=DEFAULT_CONFIG, count_older: bool | None = None):
+    """Transactions per active day in each trailing window."""
     return _family(sources, as_of, snap.trailing_frequency_cols(cfg, count_older), cfg)
 
 
 def points_totals(sources, as_of, cfg=DEFAULT_CONFIG):
+    """Net, absolute, earned and spent points before the date."""
     return _family(sources, as_of, snap.points_totals_cols(), cfg)
 
 
 def trailing_points(sources, as_of, cfg=DEFAULT_CONFIG):
+    """Points earned and spent in each trailing window."""
     return _family(sources, as_of, snap.trailing_points_cols(cfg), cfg)
 
 
 def points_intensity(sources, as_of, cfg=DEFAULT_CONFIG):
+    """Absolute points per active day, lifetime and per trailing window."""
     return _family(sources, as_of, snap.points_intensity_cols(cfg), cfg)
 
 
 def engagement_totals(sources, as_of, cfg=DEFAULT_CONFIG):
+    """Engaged minutes summed over active days, lifetime and per window."""
     return _family(sources, as_of, snap.engagement_total_cols(cfg), cfg)
 
 
 def engagement_averages(sources, as_of, cfg=DEFAULT_CONFIG):
+    """Mean engaged minutes per active day, lifetime and per window."""
     return _family(sources, as_of, snap.engagement_average_cols(cfg), cfg)
 
 
@@ -191,6 +202,7 @@ def activity_momentum(sources, as_of, cfg=DEFAULT_CONFIG):
 
 
 def activity_rsi(sources, as_of, cfg=DEFAULT_CONFIG, with_net_gain: bool = False):
+    """Raw, smoothed and guarded RSI of the panel's daily counts (customers with a delta)."""
     staged = activity_momentum(sources, as_of, cfg)
     extra = ["net_gain"] if with_net_gain else []
     return staged.select(*snap.KEYS, *extra, *snap.rsi_cols())
@@ -204,6 +216,7 @@ def dense_panel(sources, as_of, cfg=DEFAULT_CONFIG):
 
 
 def daily_deltas(sources, as_of, cfg=DEFAULT_CONFIG):
+    """Each panel day's count, the previous panel day's count and the change."""
     h = history(sources, as_of, cfg)
     prev = F.transform(F.col("_counts"), lambda x, i: F.when(i > 0, F.element_at(F.col("_counts"), i)))
     zipped = F.arrays_zip(
@@ -256,12 +269,15 @@ def daily_activity(sources: LedgerSources) -> DataFrame:
 
 
 def activity_gaps(sources: LedgerSources) -> DataFrame:
+    """Previous active day and gap in days for every (customer_id, day), over all time."""
     return daily_ops.activity_gaps(daily_ops.active_days(sources.transactions))
 
 
 def active_days(sources: LedgerSources) -> DataFrame:
+    """Distinct (customer_id, day) with any transaction, over all time."""
     return daily_ops.active_days(sources.transactions)
 
 
 def enriched_ledger(sources: LedgerSources) -> DataFrame:
+    """Ledger rows at product-line grain with their catalog names."""
     return enrich_ledger(clean_ledger(sources.transactions), sources.lines, sources.catalog)

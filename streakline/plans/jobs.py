@@ -56,26 +56,32 @@ def _sources(spark: SparkSession, source_dir: str) -> fx.LedgerSources:
 
 
 def load_clean_ledger_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deduplicated ledger: one row per transaction with a known customer."""
     return load_clean_ledger(spark, source_dir)
 
 
 def validate_ledger_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule violations per source table, one row per (table, rule)."""
     return validate_sources(*read_sources(spark, source_dir))
 
 
 def enrich_ledger_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger rows at product-line grain with catalog names."""
     return fx.enriched_ledger(_sources(spark, source_dir))
 
 
 def daily_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions and engaged minutes per customer and active day."""
     return fx.daily_activity(_sources(spark, source_dir))
 
 
 def active_days_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (customer, day) pairs with any transaction, over all time."""
     return fx.active_days(_sources(spark, source_dir))
 
 
 def activity_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Previous active day and gap in days for every active day."""
     return fx.activity_gaps(_sources(spark, source_dir))
 
 
@@ -83,96 +89,119 @@ def activity_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tenure_recency_job(spark, source_dir):
+    """Tenure and recency as of DEFAULT_AS_OF."""
     return fx.tenure_recency(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def txn_frequency_job(spark, source_dir):
+    """Transaction count and rate per active day as of DEFAULT_AS_OF."""
     return fx.txn_frequency(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def weekday_mix_job(spark, source_dir):
+    """Weekday shares at line grain as of DEFAULT_AS_OF."""
     return fx.weekday_mix(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def daypart_mix_job(spark, source_dir):
+    """Daypart shares at line grain as of DEFAULT_AS_OF."""
     return fx.daypart_mix(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def product_mix_job(spark, source_dir):
+    """Listed-product shares of product lines as of DEFAULT_AS_OF."""
     return fx.product_mix(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def trailing_frequency_job(spark, source_dir):
+    """Window transaction rates, counting older history once, as of DEFAULT_AS_OF."""
     return fx.trailing_frequency(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def trailing_frequency_no_phantom_job(spark, source_dir):
+    """Window transaction rates from in-window transactions only."""
     return fx.trailing_frequency(_sources(spark, source_dir), DEFAULT_AS_OF, count_older=False)
 
 
 def points_totals_job(spark, source_dir):
+    """Point totals at line grain as of DEFAULT_AS_OF."""
     return fx.points_totals(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def trailing_points_job(spark, source_dir):
+    """Window points earned and spent as of DEFAULT_AS_OF."""
     return fx.trailing_points(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def points_intensity_job(spark, source_dir):
+    """Absolute points per active day as of DEFAULT_AS_OF."""
     return fx.points_intensity(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def engagement_totals_job(spark, source_dir):
+    """Engaged minutes, lifetime and per window, as of DEFAULT_AS_OF."""
     return fx.engagement_totals(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def engagement_averages_job(spark, source_dir):
+    """Mean engaged minutes per active day as of DEFAULT_AS_OF."""
     return fx.engagement_averages(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def dense_panel_job(spark, source_dir):
+    """Zero-filled daily counts over the observed panel days before DEFAULT_AS_OF."""
     return fx.dense_panel(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def daily_deltas_job(spark, source_dir):
+    """Day-to-day changes of the panel counts."""
     return fx.daily_deltas(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def activity_momentum_job(spark, source_dir):
+    """Rises, falls and net change over the panel."""
     return fx.activity_momentum(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def activity_rsi_job(spark, source_dir):
+    """Raw, smoothed and guarded RSI over the observed panel."""
     return fx.activity_rsi(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def activity_rsi_continuous_job(spark, source_dir):
+    """RSI over all eight calendar days, independent of other customers."""
     cfg = FeatureConfig(calendar="continuous")
     return fx.activity_rsi(_sources(spark, source_dir), DEFAULT_AS_OF, cfg, with_net_gain=True)
 
 
 def activity_rsi_empty_as_zero_job(spark, source_dir):
+    """RSI with missing rises or falls counted as zero."""
     cfg = FeatureConfig(empty_as_zero=True)
     return fx.activity_rsi(_sources(spark, source_dir), DEFAULT_AS_OF, cfg)
 
 
 def gap_stats_job(spark, source_dir):
+    """Mean, median, max, spread and long-gap count of gaps before DEFAULT_AS_OF."""
     return fx.gap_stats(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def gap_histogram_job(spark, source_dir):
+    """Customers per median gap."""
     return fx.gap_histogram(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def gap_cdf_job(spark, source_dir):
+    """Cumulative share of customers by median gap."""
     return fx.gap_cdf(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def feature_snapshot_job(spark, source_dir):
+    """All 51 features of every customer as of DEFAULT_AS_OF."""
     return fx.feature_snapshot(_sources(spark, source_dir), DEFAULT_AS_OF)
 
 
 def feature_snapshot_transaction_grain_job(spark, source_dir):
+    """The 51 features with rows and points counted once per transaction."""
     cfg = FeatureConfig(grain="transaction")
     return fx.feature_snapshot(_sources(spark, source_dir), DEFAULT_AS_OF, cfg)
 
@@ -205,6 +234,7 @@ def monthly_store(spark, source_dir) -> str:
 
 
 def latest_snapshot_job(spark, source_dir):
+    """Rows of the newest date in the monthly store."""
     return store_ops.latest_snapshot(spark, monthly_store(spark, source_dir))
 
 
@@ -264,14 +294,17 @@ def _build_training(spark, source_dir, label_window: str):
 
 
 def build_training_table_job(spark, source_dir):
+    """Label the monthly store (active after day 28) and replace the training table."""
     return _build_training(spark, source_dir, "after")
 
 
 def build_training_table_within_job(spark, source_dir):
+    """Label the monthly store (active within 28 days) and replace its table."""
     return _build_training(spark, source_dir, "within")
 
 
 def label_rate_by_snapshot_job(spark, source_dir):
+    """Training rows, positives and positive rate per snapshot date."""
     return labels.label_rate_by_snapshot(_training(spark, source_dir))
 
 
@@ -280,23 +313,27 @@ def _split(spark, source_dir):
 
 
 def out_of_time_split_job(spark, source_dir):
+    """Newest labelled date held out; the rest marked for development."""
     return sampling.out_of_time_split(_training(spark, source_dir)).select(
         "as_of", "customer_id", "is_active", "split"
     )
 
 
 def stratified_split_job(spark, source_dir):
+    """Development rows split 80/20 per class, repeatably."""
     return _split(spark, source_dir).where(F.col("split") != "out_of_time").select(
         "as_of", "customer_id", "is_active", "split"
     )
 
 
 def cv_fold_assignment_job(spark, source_dir):
+    """Train rows in three class-balanced folds."""
     train = _split(spark, source_dir).where(F.col("split") == "train")
     return sampling.cv_folds(train).select("as_of", "customer_id", "is_active", "fold")
 
 
 def target_rate_job(spark, source_dir):
+    """Positive rate of the train and test splits."""
     return sampling.target_rate(_split(spark, source_dir).where(F.col("split") != "out_of_time"))
 
 
@@ -305,35 +342,43 @@ def _train_rows(spark, source_dir):
 
 
 def split_balance_job(spark, source_dir):
+    """Train against test mean of every feature."""
     dev = _split(spark, source_dir).where(F.col("split") != "out_of_time")
     return diagnostics.split_balance(dev, FEATURES)
 
 
 def missing_rates_job(spark, source_dir):
+    """Share of missing values per feature in train."""
     return diagnostics.missing_rates(_train_rows(spark, source_dir), FEATURES)
 
 
 def describe_features_job(spark, source_dir):
+    """Count, mean, deviation, extremes and exact quartiles per feature in train."""
     return diagnostics.describe_features(_train_rows(spark, source_dir), FEATURES)
 
 
 def approx_describe_features_job(spark, source_dir):
+    """The same summary with sketch quartiles."""
     return diagnostics.describe_features(_train_rows(spark, source_dir), FEATURES, approximate=True)
 
 
 def class_medians_job(spark, source_dir):
+    """Exact median per feature among active and inactive train rows."""
     return diagnostics.class_medians(_train_rows(spark, source_dir), FEATURES)
 
 
 def approx_class_medians_job(spark, source_dir):
+    """Sketch medians per feature and class."""
     return diagnostics.class_medians(_train_rows(spark, source_dir), FEATURES, approximate=True)
 
 
 def end_tail_fill_values_job(spark, source_dir):
+    """Fill values of the gap features learnt from train rows."""
     return td.fill_values(_split(spark, source_dir))
 
 
 def model_input_matrix_job(spark, source_dir):
+    """Every training row as a complete numeric feature vector."""
     matrix, _ = td.model_matrix(_split(spark, source_dir))
     return matrix
 
@@ -358,6 +403,7 @@ def _baseline_scored(spark, source_dir):
 
 
 def baseline_classification_metrics_job(spark, source_dir):
+    """Accuracy, balanced accuracy and exact AUC of the recency score."""
     scored = _baseline_scored(spark, source_dir)
     return metrics.metric_table(
         metrics.accuracy(scored), metrics.balanced_accuracy(scored), metrics.roc_auc(scored)
@@ -365,6 +411,7 @@ def baseline_classification_metrics_job(spark, source_dir):
 
 
 def approx_roc_auc_job(spark, source_dir):
+    """Binned AUC of the recency score per split."""
     scored = _baseline_scored(spark, source_dir)
     return metrics.approx_roc_auc(scored, ["development", "out_of_time"])
 
@@ -386,6 +433,7 @@ def _registry(spark, source_dir) -> models.ModelRegistry:
 
 
 def train_random_forest_job(spark, source_dir):
+    """One forest fitted on train rows; predictions for all training rows."""
     return training_runs.train_random_forest(_training(spark, source_dir))
 
 
@@ -394,16 +442,19 @@ SEARCH_PARALLELISM = 2
 
 
 def cv_leaderboard_job(spark, source_dir):
+    """The twelve forest settings ranked by cross-validated AUC."""
     return training_runs.cv_leaderboard(_training(spark, source_dir), parallelism=SEARCH_PARALLELISM)
 
 
 def train_forest_with_search_job(spark, source_dir):
+    """Search, refit, evaluate, log and register the forest."""
     return training_runs.train_forest_with_search(
         _training(spark, source_dir), _run_tables(spark, source_dir), parallelism=SEARCH_PARALLELISM
     )
 
 
 def train_boosted_trees_job(spark, source_dir):
+    """Fit, evaluate, log and register the boosted-trees model."""
     return training_runs.train_boosted_trees(_training(spark, source_dir), _run_tables(spark, source_dir))
 
 
@@ -416,10 +467,12 @@ def production_model(spark, source_dir):
 
 
 def feature_importance_job(spark, source_dir):
+    """Importances of the production model, ranked with a running total."""
     return models.importances(production_model(spark, source_dir))
 
 
 def score_latest_snapshot_job(spark, source_dir):
+    """Scores of the newest stored snapshot from the production model."""
     model = production_model(spark, source_dir)
     latest = store_ops.latest_snapshot(spark, monthly_store(spark, source_dir))
     dates = training_runs.newest_dates(latest)
