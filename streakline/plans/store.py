@@ -55,7 +55,9 @@ def backfill_store(
     if len(chunks) > 1:
         require_checkpoint_dir(sources.spark)
         daily = daily.checkpoint()
-    first = first_active_day(sources.transactions, max(listed))
+        first = daily.agg(F.min("day")).first()[0]
+    else:
+        first = first_active_day(sources.transactions, max(listed))
     stored = stored_schema(sources.spark, store_path)
     for chunk in chunks:
         rows = fx.feature_snapshot(sources, chunk, cfg, daily=daily)
