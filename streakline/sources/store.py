@@ -4,15 +4,15 @@
 partition replace:
 
 * the partitions of the listed dates are replaced, all others keep their
-  files: new rows are written with dynamic partition overwrite, and a
-  listed date that receives no rows is cleared with a static
+  files: new rows are written with dynamic partition overwrite, then a
+  listed date that received no rows is cleared with a static
   ``INSERT OVERWRITE`` (a metadata-sized operation).  Callers that know
-  which dates are empty say so; otherwise every existing listed partition
-  is cleared first;
+  which dates are empty say so; otherwise the dates present are found with
+  a date-only aggregate first;
 * rows are hash-partitioned on the date before writing, so each date is
   written by one task into few files (capped in rows per file) instead of
   every task writing a small file into every date;
-* a row whose date is not listed fails the write before anything commits;
+* a row whose date is not listed is refused before anything is written;
 * a column whose type differs from the stored one is rejected before
   anything is written; new columns are added (readers merge schemas).
 
@@ -115,9 +115,11 @@ def replace_partitions(
 ) -> None:
     """Replace exactly the ``dates`` partitions of the table at ``path``.
 
-    ``empty_dates``: listed dates known to receive no rows.  When given,
-    only those are cleared; when None, every listed partition that exists
-    is cleared before the write.
+    ``empty_dates``: listed dates known to receive no rows.  When None, the
+    dates present are found first with a date-only aggregate (projection
+    pruning keeps it cheap), and rows outside the listed dates are refused
+    before anything is written.  Dates left empty are cleared only after the
+    write succeeded, so a failed write leaves the table as it was.
     ``stored``: the table's schema when the caller already holds it (None
     for no table yet); by default it is read, which lists every partition.
     """
@@ -125,9 +127,13 @@ def replace_partitions(
     listed = sorted(set(dates))
     check_compatible(df.schema, stored_schema(spark, path) if stored == "read" else stored)
     if empty_dates is None:
-        _clear_partitions(spark, path, column, listed)
+        present = {r[0] for r in df.select(column).distinct().collect()}
+        outside = sorted(d for d in present if d not in set(listed))
+        if outside:
+            raise ValueError(f"rows outside the listed {column} dates: {outside[:5]}")
+        empty = [d for d in listed if d not in present]
     else:
-        _clear_partitions(spark, path, column, sorted(set(empty_dates) & set(listed)))
+        empty = sorted(set(empty_dates) & set(listed))
     guarded = df.withColumn(
         column,
         F.when(F.col(column).isin(listed), F.col(column)).otherwise(
@@ -144,6 +150,7 @@ def replace_partitions(
         .partitionBy(column)
         .parquet(path)
     )
+    _clear_partitions(spark, path, column, empty)
 
 
 def read_partitions(

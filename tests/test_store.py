@@ -40,10 +40,13 @@ def test_empty_listed_date_is_cleared(spark, scratch_dir):
 
 def test_rows_outside_the_listed_dates_are_rejected(spark, scratch_dir):
     path = f"{scratch_dir}/t"
-    replace_partitions(_frame(spark, [(D1, "a", 1)]), path, [D1])
+    replace_partitions(_frame(spark, [(D1, "a", 1), (D2, "b", 2)]), path, [D1, D2])
+    with pytest.raises(ValueError):
+        replace_partitions(_frame(spark, [(D2, "c", 3), (D3, "x", 9)]), path, [D2])
+    # The write-time guard refuses them too when the caller names the empty dates.
     with pytest.raises(PySparkException):
-        replace_partitions(_frame(spark, [(D2, "b", 2), (D3, "x", 9)]), path, [D2])
-    assert _table(spark, path) == [(D1, "a", 1)]
+        replace_partitions(_frame(spark, [(D2, "c", 3), (D3, "x", 9)]), path, [D2], empty_dates=[])
+    assert _table(spark, path) == [(D1, "a", 1), (D2, "b", 2)]
 
 
 def test_retyped_column_is_rejected_and_new_columns_are_added(spark, scratch_dir):
