@@ -26,7 +26,7 @@ from streakline.plans.workspace import ensure_checkpoint_dir, table_path
 from streakline.sources.ledger import TRANSACTIONS, load_clean_ledger, read_sources
 from streakline.streaming import ledger_stream
 from streakline.sources.spine import snapshot_date_list
-from streakline.sources.store import SchemaConflict, replace_partitions
+from streakline.sources.store import SchemaConflict, read_table, replace_partitions
 from streakline.sources.validation import validate_sources
 
 # The standing snapshot date of single-date jobs.
@@ -393,7 +393,7 @@ def recency_baseline_scores_job(spark, source_dir):
     path = table_path(spark, source_dir, "scores")
     newest = [r["as_of"] for r in latest.select("as_of").distinct().collect()]
     replace_partitions(scored, path, newest)
-    return spark.read.parquet(path).where(F.col("as_of").isin(newest)).select(
+    return read_table(spark, path).where(F.col("as_of").isin(newest)).select(
         *KEYS, "p_churn", "p_active", "prediction"
     )
 
@@ -482,10 +482,10 @@ def score_latest_snapshot_job(spark, source_dir):
 def customer_score_history_job(spark, source_dir):
     """Stored scores of one customer: the first id, in sort order, of the newest scored date."""
     path = table_path(spark, source_dir, "scores")
-    scores = store_ops.read_table(spark, path)
+    scores = read_table(spark, path)
     if scores is None:
         score_latest_snapshot_job(spark, source_dir)
-        scores = spark.read.parquet(path)
+        scores = read_table(spark, path)
     newest = scores.select(F.max("as_of")).scalar()
     first_id = scores.where(F.col("as_of") == newest).select(F.min("customer_id")).first()[0]
     return training_runs.score_history(scores, first_id)
