@@ -87,3 +87,20 @@ def test_missing_rates_and_balance(frame):
     tr, te = pdf[pdf.split == "train"]["b"].mean(), pdf[pdf.split == "test"]["b"].mean()
     assert _close(bal["b"]["diff"], tr - te) and _close(bal["b"]["rel_diff"], 1 - tr / te)
     assert bal["never"]["train_mean"] is None and bal["never"]["rel_diff"] is None
+
+
+def test_approximate_quartiles_within_one_percent_of_rank(frame):
+    df, pdf = frame
+    train_df, train = df.where("split = 'train'"), pdf[pdf.split == "train"]
+    got = {r["feature"]: r for r in diagnostics.describe_features(train_df, ["a", "b"], approximate=True).collect()}
+    for f in ("a", "b"):
+        col = sorted(train[f].dropna())
+        n = len(col)
+        assert got[f]["count"] == n and _close(got[f]["mean"], sum(col) / n)
+        assert got[f]["min"] <= got[f]["p25"] <= got[f]["p50"] <= got[f]["p75"] <= got[f]["max"]
+        for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+            value = got[f][name]
+            below = sum(1 for x in col if x < value)
+            at_most = sum(1 for x in col if x <= value)
+            target = q * (n - 1)
+            assert below - 0.01 * n - 1 <= target <= at_most + 0.01 * n
