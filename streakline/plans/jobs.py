@@ -437,8 +437,9 @@ def train_random_forest_job(spark, source_dir):
     return training_runs.train_random_forest(_training(spark, source_dir))
 
 
-# Forest fits submitted at once during the search; each is a distributed MLlib job.
-SEARCH_PARALLELISM = 2
+# Forest fits submitted at once during the search; each is a distributed MLlib
+# job whose tree statistics take at most NODE_MEMORY_MB per task.
+SEARCH_PARALLELISM = 4
 
 
 def cv_leaderboard_job(spark, source_dir):
