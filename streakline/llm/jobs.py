@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streakline.llm import byte_bpe, packing, quality_rules
+from streakline.llm import byte_bpe, html_text, language_id, packing, quality_model, quality_rules
+from streakline.llm.sampling import held_out
 
 #: Closes every packed document; the tokenizer uses this id for no common text.
 END_OF_DOCUMENT = 2
@@ -26,6 +27,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
+def language_id_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled documents that are not held out."""
+    docs = read(spark, source_dir, "documents")
+    model = language_id.fit(docs.where(~held_out()).select("doc_id", "text", "lang"))
+    return language_id.detect(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
+
+
 def pack_sequences_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 4,096 tokens."""
     definition = Path(tokenizer_file("word_bpe_49k.json")).read_text()
@@ -47,6 +55,25 @@ def byte_bpe_job(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def main_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page and its number of characters."""
+    pages = read(spark, source_dir, "pages").select("page_id", "url", "html")
+    found = html_text.extract(pages, html_text.fit(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_model_job(spark: SparkSession, source_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Quality score of every document, learned from the labels that are not held out."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    model = quality_model.fit(docs, read(spark, source_dir, "labels").where(~held_out()))
+    return quality_model.score(docs, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
 def quality_rules_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality statistics and the keep-or-reject verdict of every document."""
     return quality_rules.quality_verdicts(read(spark, source_dir, "documents"))
