@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streakline.llm import byte_bpe, html_text, language_id, packing, quality_model, quality_rules
+from streakline.llm import byte_bpe, html_text, language_id, licenses, packing, quality_model, quality_rules, vector_search
 from streakline.llm.sampling import held_out
 
 #: Closes every packed document; the tokenizer uses this id for no common text.
@@ -43,6 +43,11 @@ def pack_sequences_job(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def license_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licenses.find_licenses(read(spark, source_dir, "documents"))
+
+
 def byte_bpe_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     tokens = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
@@ -62,6 +67,11 @@ def main_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def vector_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all vectors."""
+    return vector_search.top_products(read(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def quality_model_job(spark: SparkSession, source_dir: str, threshold: float = 0.3) -> DataFrame:
     """Quality score of every document, learned from the labels that are not held out."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
