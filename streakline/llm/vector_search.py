@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from streakline.llm.storage import stored
 
-_NONE = np.iinfo(np.int64).min
+#: Score of a missing result; its negative is a number too.
+_NONE = -np.iinfo(np.int64).max
 
 def quantised(vectors: DataFrame, levels: int = 256) -> DataFrame:
     """Rows whose vector is complete and finite, as whole numbers floor(levels * x) in ``q``."""
