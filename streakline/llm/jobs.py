@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streakline.llm import byte_bpe, html_text, language_id, licenses, packing, quality_model, quality_rules, vector_search
+from streakline.llm import byte_bpe, html_text, language_id, licenses, near_duplicates, packing, quality_model, quality_rules, vector_search
 from streakline.llm.sampling import held_out
 
 #: Closes every packed document; the tokenizer uses this id for no common text.
@@ -34,11 +34,14 @@ def language_id_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return language_id.detect(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Documents packed into sequences of 4,096 tokens of the lower-case word tokenizer."""
+    return packing.pack(docs, Path(tokenizer_file("word_bpe_49k.json")).read_text(), END_OF_DOCUMENT)
+
+
 def pack_sequences_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 4,096 tokens."""
-    definition = Path(tokenizer_file("word_bpe_49k.json")).read_text()
-    pieces = packing.pack(read(spark, source_dir, "documents"), definition, END_OF_DOCUMENT)
-    return pieces.select(
+    return packed(read(spark, source_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 
@@ -72,6 +75,11 @@ def vector_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return vector_search.top_products(read(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(read(spark, source_dir, "documents"))
+
+
 def quality_model_job(spark: SparkSession, source_dir: str, threshold: float = 0.3) -> DataFrame:
     """Quality score of every document, learned from the labels that are not held out."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
