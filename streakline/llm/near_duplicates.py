@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streakline.functions.sizing import broadcast_if_small
 from streakline.llm import text_scan as ts
 from streakline.llm.components import connected_components
 from streakline.llm.storage import stored
@@ -240,11 +241,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = stored(shingle_sets(docs))
     holder = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id")).alias("d"))
     telling = stored(telling_signatures(docs))
+    wanted = stored(telling.select("set_id").distinct().join(holder, "set_id").select("set_id", "d.*"))
     texts = stored(
-        telling.select("set_id").distinct()
-        .join(holder, "set_id")
-        .select("set_id", "d.*")
-        .join(docs.withColumn("text_id", F.xxhash64("text")), ["doc_id", "text_id"])
+        docs.withColumn("text_id", F.xxhash64("text"))
+        .join(broadcast_if_small(wanted), ["doc_id", "text_id"])
         .select("set_id", "text")
         .dropDuplicates(["set_id"])
     )
