@@ -87,8 +87,8 @@ def _enumerate(row: np.ndarray, found: np.ndarray, size: np.ndarray, set_id: np.
         band, differ = band - 1, 2 * size // 7
     else:
         chosen, differ = size > 0, size // 3
-    # With many parts, a passage that unrelated short texts share makes up too few of them.
-    parts = np.maximum((1 << np.maximum(band, 0)) + 128, 768).astype(np.uint64)
+    # With 128 more parts, a passage that unrelated short texts share makes up too few of them.
+    parts = ((1 << np.maximum(band, 0)) + 128).astype(np.uint64)
     kept = chosen[row]
     row, found = row[kept], found[kept]
     part = ((found >> np.uint64(32)) * parts[row]) >> np.uint64(32)
