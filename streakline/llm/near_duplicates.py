@@ -103,12 +103,16 @@ def _enumerate(row: np.ndarray, found: np.ndarray, size: np.ndarray, set_id: np.
     crowded = np.flatnonzero(chosen & (shared < 1))
     row = np.concatenate([row[at], crowded])
     signature = np.concatenate([signature, ts.mixed(band[crowded].astype(np.uint64))])
-    return signature.view(np.int64), set_id[row], band[row] * 2 + below, np.maximum(shared, 1)[row]
+    return signature.view(np.int64), set_id[row], (np.maximum(shared, 1) * 64 + band)[row]
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Signatures of all distinct sets: signature, set_id, band, and how many a similar set shares at least."""
-    names = ["signature", "set_id", "band", "shared"]
+    """Signatures of all distinct sets: signature, set_id and ``kind``.
+
+    The kind is 64 times the number of signatures that a similar set shares at
+    least, plus the band.
+    """
+    names = ["signature", "set_id", "kind"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -122,9 +126,9 @@ def signatures(docs: DataFrame) -> DataFrame:
                 seen.add(x)
             for below in (False, True):
                 columns = _enumerate(row, found, size, set_id, below)
-                yield pa.RecordBatch.from_arrays([pa.array(x.astype(t)) for x, t in zip(columns, (np.int64, np.int64, np.int32, np.int32))], names)
+                yield pa.RecordBatch.from_arrays([pa.array(x.astype(t)) for x, t in zip(columns, (np.int64, np.int64, np.int32))], names)
 
-    return docs.select("text").mapInArrow(run, "signature long, set_id long, band int, shared int")
+    return docs.select("text").mapInArrow(run, "signature long, set_id long, kind int")
 
 
 def telling_signatures(docs: DataFrame) -> DataFrame:
@@ -142,11 +146,11 @@ def telling_signatures(docs: DataFrame) -> DataFrame:
         .where("first < last")
         .drop("first", "last")
     )
-    own = Window.partitionBy("set_id", "band")
+    own = Window.partitionBy("set_id", "kind")
     return (
         common.repartition("set_id")
-        .dropDuplicates(["set_id", "band", "signature"])
-        .withColumn("spare", F.count("*").over(own) - F.col("shared"))
+        .dropDuplicates(["set_id", "kind", "signature"])
+        .withColumn("spare", F.count("*").over(own) - F.shiftright("kind", 6))
         .withColumn("known", F.sum("holders").over(own))
         .withColumn("place", F.row_number().over(own.orderBy("holders", "signature")))
         .where("place <= spare + 1")
