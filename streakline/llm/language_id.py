@@ -71,9 +71,12 @@ def fit(labelled: DataFrame, texts_per_language: int = 500) -> LanguageModel:
     languages = sorted(set(names))
     counts, scripts = np.full((_BINS, len(languages)), 0.05), np.zeros((len(_SCRIPTS), len(languages)))
     for k, language in enumerate(languages):
-        _, script, bins, _ = _words(texts.filter(pa.array(names == language)))
-        counts[:, k] += np.bincount(bins, minlength=_BINS)
-        scripts[:, k] = np.bincount(script, minlength=len(_SCRIPTS)) / max(1, len(script))
+        own = pa.record_batch([texts.filter(pa.array(names == language))], ["text"])
+        for batch in ts.slices([own], "text"):
+            _, script, bins, _ = _words(batch.column("text"))
+            counts[:, k] += np.bincount(bins, minlength=_BINS)
+            scripts[:, k] += np.bincount(script, minlength=len(_SCRIPTS))
+    scripts /= np.maximum(scripts.sum(0), 1)
     scores = np.log(counts / counts.sum(0))
     return LanguageModel(languages, (scores - scores.mean(1, keepdims=True)).astype(np.float32), scripts >= 0.02)
 

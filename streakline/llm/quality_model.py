@@ -74,8 +74,10 @@ def _word_vectors(row: np.ndarray, terms: np.ndarray) -> np.ndarray:
         left, right = terms[:-gap][near], terms[gap:][near]
         for own, other in ((left, right), (right, left)):
             for k in range(2):
-                pairs, count = np.unique(own[:, k] * _BINS + other[:, 1], return_counts=True)
-                np.add.at(total, pairs // _BINS, index[pairs % _BINS] * count[:, None])
+                pairs, count = np.unique(own[:, k].astype(np.int64) * _BINS + other[:, 1], return_counts=True)
+                for at in range(0, len(pairs), 50_000):
+                    part, times = pairs[at : at + 50_000], count[at : at + 50_000, None]
+                    np.add.at(total, part // _BINS, index[part % _BINS] * times)
     return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6)
 
 
@@ -126,7 +128,7 @@ def _train(x: np.ndarray, y: np.ndarray, hidden: int = 32, rounds: int = 60) ->
     return layers
 
 
-def fit(docs: DataFrame, labels: DataFrame, texts_per_class: int = 2500) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, texts_per_class: int = 1500) -> QualityModel:
     """Learn from the ``quality`` (0 or 1) of labelled documents.
 
     About ``texts_per_class`` whole texts of each class are read by the driver.
@@ -139,7 +141,12 @@ def fit(docs: DataFrame, labels: DataFrame, texts_per_class: int = 2500) -> Qual
     chosen = class_sample(known, "quality", texts_per_class)
     found = sample.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").toArrow().sort_by("doc_id")
     y = found.column("quality").to_numpy().astype(float)
-    row, terms = _terms(found.column("text").combine_chunks())
+    parts, n = [], 0
+    for batch in ts.slices(found.to_batches(), "text"):
+        row, terms = _terms(batch.column("text"))
+        parts.append((row + n, terms.astype(np.int32)))
+        n += batch.num_rows
+    row, terms = (np.concatenate(x) for x in zip(*(parts or [(np.zeros(0, int), np.zeros((0, 2), int))])))
     vectors = _word_vectors(row, terms)
     x = _pooled(vectors, row, terms, len(y))
     centre, scale = x.mean(0) if len(x) else x.sum(0), x.std(0) + 1e-3 if len(x) else x.sum(0) + 1
