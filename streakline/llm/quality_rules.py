@@ -96,7 +96,8 @@ def boilerplate_lines(measured: DataFrame, line_limit: int = 20) -> DataFrame:
 
     Copies don't make a line boilerplate: documents are told apart by their
     sketch, which copies and most near copies share, and more than half of the
-    documents that hold the line must be unrelated.
+    documents that hold the line must be unrelated. So a menu is found by the pages
+    that have a text of their own beside it.
     """
     return (
         measured.select("source", "sketch", F.explode("lines").alias("l"))
