@@ -48,10 +48,12 @@ def label_activity(
     )
     ordered = Window.partitionBy("customer_id").orderBy("_t")
     if label_window == "after":
-        frame = ordered.rangeBetween(horizon + 1, Window.unboundedFollowing)
+        # All days less those up to the horizon: a running count, so the work is linear in a customer's days.
+        until = F.sum("_is_day").over(ordered.rangeBetween(Window.unboundedPreceding, horizon))
+        later = F.sum("_is_day").over(Window.partitionBy("customer_id")) - until
     else:
-        frame = ordered.rangeBetween(0, horizon - 1)
-    counted = stacked.withColumn("future_active_days", F.sum("_is_day").over(frame))
+        later = F.sum("_is_day").over(ordered.rangeBetween(0, horizon - 1))
+    counted = stacked.withColumn("future_active_days", later)
     return counted.where(F.col("_is_day") == 0).select(
         *cols,
         F.coalesce(F.col("future_active_days"), F.lit(0)).cast("bigint").alias("future_active_days"),

@@ -224,12 +224,12 @@ def backfill_monthly_feature_store_job(spark, source_dir):
 
 
 def monthly_store(spark, source_dir) -> str:
-    """Path of the monthly store, built first if it holds none of its dates."""
+    """Path of the monthly store, after the dates that it lacks have been built."""
     path = table_path(spark, source_dir, "feature_store")
     dates = snapshot_date_list(MONTHLY_START, MONTHLY_STOP, monthly=True)
-    present = store_ops.read_store(spark, path, dates).select("as_of").distinct().count()
-    if present == 0:
-        backfill_monthly_feature_store_job(spark, source_dir)
+    present = {r.as_of for r in store_ops.read_store(spark, path, dates).select("as_of").distinct().collect()}
+    if missing := [d for d in dates if d not in present]:
+        store_ops.backfill_store(_sources(spark, source_dir), path, missing)
     return path
 
 
@@ -535,7 +535,7 @@ def _stream_paths(spark, source_dir) -> dict[str, str]:
 
 def _run_ledger_stream(spark, source_dir) -> dict[str, str]:
     paths = _stream_paths(spark, source_dir)
-    feed = ledger_stream.read_feed(spark, source_dir, glob=f"{TRANSACTIONS}.parquet")
+    feed = ledger_stream.read_feed(spark, f"{source_dir}/{TRANSACTIONS}.parquet")
     ledger_stream.start_ledger_dedup(feed, paths["ledger"], paths["ledger_checkpoint"]).awaitTermination()
     return paths
 

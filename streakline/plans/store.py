@@ -45,11 +45,11 @@ def backfill_store(
     dates: Sequence[dt.date],
     cfg: FeatureConfig = DEFAULT_CONFIG,
     chunk_days: int = DEFAULT_CHUNK_DAYS,
-) -> DataFrame | None:
+) -> DataFrame:
     """Write the feature snapshot of every listed date; return those rows."""
     listed = sorted(set(dates))
     if not listed:
-        return read_partitions(sources.spark, store_path, [], order=store_order(cfg))
+        return read_store(sources.spark, store_path, [], cfg)
     daily = fx.build_daily(sources, cfg, before=max(listed))
     chunks = [listed[i : i + chunk_days] for i in range(0, len(listed), chunk_days)]
     if len(chunks) > 1:

@@ -9,9 +9,8 @@ partition replace:
   ``INSERT OVERWRITE`` (a metadata-sized operation).  Callers that know
   which dates are empty say so; otherwise the dates present are found with
   a date-only aggregate first;
-* rows are hash-partitioned on the date before writing, so each date is
-  written by one task into few files (capped in rows per file) instead of
-  every task writing a small file into every date;
+* rows are rebalanced on the date before writing: small dates get one file
+  each, and a large date is split over many tasks;
 * a row whose date is not listed is refused before anything is written;
 * a column whose type differs from the stored one is rejected before
   anything is written; new columns are added (readers merge schemas).
@@ -41,8 +40,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path`` with merged schemas, or None when there is none."""
     try:
         return spark.read.option("mergeSchema", "true").parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
@@ -143,7 +144,7 @@ def replace_partitions(
         ),
     )
     (
-        guarded.repartition(column)
+        guarded.hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)

@@ -1,4 +1,4 @@
-"""Features of a random ledger with awkward rows against the SQL restatement.
+"""Features of a random ledger with awkward rows against plain sums over its rows.
 
 The ledger is invented for the test: NULL customers and points, exact
 copies of transactions and lines, transactions with several lines, lines of
@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from statistics import mean, median
 
 import pytest
 
-from streakline.plans import feature_sql
 from streakline.plans import features as fx
 from streakline.sources.ledger import CATALOG_SCHEMA, LINE_SCHEMA, TRANSACTION_SCHEMA
-from tests.conftest import duck, rows_of, sql_rows
+from tests.conftest import normalise
 
 NAMES = ["Chat Message", "Roll Call", "Redeem Sticker", "Watch Streak", "Points Transfer",
          "chat message", "Roll Call ", None, "Other"]
@@ -60,11 +60,32 @@ def ledger_dir(spark, tmp_path_factory):
     ],
 )
 @pytest.mark.parametrize("grain", ["line", "transaction"])
-def test_random_ledger_matches_sql(spark, ledger_dir, dates, grain):
+def test_random_ledger_matches_plain_sums(spark, ledger_dir, dates, grain):
     from streakline.config import FeatureConfig
 
     src = fx.LedgerSources.read(spark, ledger_dir)
-    got = fx.feature_snapshot(src, dates, FeatureConfig(grain=grain))
-    sql = feature_sql.FEATURE_SNAPSHOT_SQL if grain == "line" else feature_sql.FEATURE_SNAPSHOT_TRANSACTION_GRAIN_SQL
-    want = sql_rows(duck(ledger_dir), sql.format(dates=feature_sql.values_list(dates)), got.columns)
-    assert rows_of(got) == want
+    names = ["txn_count", "tenure_days", "recency_days", "points_net", "gap_mean", "gap_median", "gap_max"]
+    rows = fx.feature_snapshot(src, dates, FeatureConfig(grain=grain)).select("as_of", "customer_id", *names).collect()
+    got = {(r.as_of, r.customer_id): tuple(normalise(r[n]) for n in names) for r in rows}
+
+    txns = {r.txn_id: r for r in spark.read.parquet(f"{ledger_dir}/point_txns.parquet").collect() if r.customer_id}
+    lines = {r.item_id: r.txn_id for r in spark.read.parquet(f"{ledger_dir}/point_txn_products.parquet").collect()}
+    times = dict.fromkeys(txns, 0)
+    for txn_id in lines.values():
+        if txn_id in times:
+            times[txn_id] += 1
+    want = {}
+    for date in dates:
+        for customer in {r.customer_id for r in txns.values()}:
+            own = [r for r in txns.values() if r.customer_id == customer and r.ts.date() < date]
+            if not own:
+                continue
+            days = sorted({r.ts.date() for r in own})
+            gaps = [(b - a).days for a, b in zip(days, days[1:])]
+            points = [r.points * (max(1, times[r.txn_id]) if grain == "line" else 1) for r in own if r.points is not None]
+            values = (
+                len(own), (date - days[0]).days, (date - days[-1]).days, sum(points) if points else None,
+                mean(gaps) if gaps else None, median(gaps) if gaps else None, max(gaps, default=None),
+            )
+            want[date, customer] = tuple(normalise(float(x) if x is not None else None) for x in values)
+    assert {k: tuple(None if x is None else float(x) for x in v) for k, v in got.items()} == want

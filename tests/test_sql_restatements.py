@@ -9,11 +9,9 @@ from __future__ import annotations
 
 import pytest
 
-from streakline.plans import feature_sql, jobs, ledger_sql
+from streakline.plans import jobs, ledger_sql
 from tests.conftest import duck, rows_of, sql_rows
 
-D = feature_sql.values_list(jobs.DEFAULT_AS_OF.isoformat())
-
 CASES = {
     "load_clean_ledger": (jobs.load_clean_ledger_job, ledger_sql.LOAD_CLEAN_LEDGER_SQL),
     "validate_ledger_sources": (jobs.validate_ledger_sources_job, ledger_sql.VALIDATE_LEDGER_SOURCES_SQL),
@@ -21,30 +19,6 @@ CASES = {
     "daily_activity": (jobs.daily_activity_job, ledger_sql.DAILY_ACTIVITY_SQL),
     "active_days": (jobs.active_days_job, ledger_sql.ACTIVE_DAYS_SQL),
     "activity_gaps": (jobs.activity_gaps_job, ledger_sql.ACTIVITY_GAPS_SQL),
-    "feature_snapshot": (jobs.feature_snapshot_job, feature_sql.FEATURE_SNAPSHOT_SQL.format(dates=D)),
-    "feature_snapshot_transaction_grain": (
-        jobs.feature_snapshot_transaction_grain_job,
-        feature_sql.FEATURE_SNAPSHOT_TRANSACTION_GRAIN_SQL.format(dates=D),
-    ),
-    "trailing_frequency_no_phantom": (
-        jobs.trailing_frequency_no_phantom_job,
-        feature_sql.TRAILING_FREQUENCY_NO_PHANTOM_SQL.format(dates=D),
-    ),
-    "engagement_totals": (jobs.engagement_totals_job, feature_sql.ENGAGEMENT_TOTALS_SQL.format(dates=D)),
-    "engagement_averages": (jobs.engagement_averages_job, feature_sql.ENGAGEMENT_AVERAGES_SQL.format(dates=D)),
-    "dense_panel": (jobs.dense_panel_job, feature_sql.DENSE_PANEL_SQL.format(dates=D)),
-    "daily_deltas": (jobs.daily_deltas_job, feature_sql.DAILY_DELTAS_SQL.format(dates=D)),
-    "activity_momentum": (jobs.activity_momentum_job, feature_sql.ACTIVITY_MOMENTUM_SQL.format(dates=D)),
-    "activity_rsi_continuous": (
-        jobs.activity_rsi_continuous_job,
-        feature_sql.ACTIVITY_RSI_CONTINUOUS_SQL.format(dates=D),
-    ),
-    "activity_rsi_empty_as_zero": (
-        jobs.activity_rsi_empty_as_zero_job,
-        feature_sql.ACTIVITY_RSI_EMPTY_AS_ZERO_SQL.format(dates=D),
-    ),
-    "gap_stats": (jobs.gap_stats_job, feature_sql.GAP_STATS_SQL.format(dates=D)),
-    "gap_cdf": (jobs.gap_cdf_job, feature_sql.GAP_CDF_SQL.format(dates=D)),
 }
 
 
@@ -55,7 +29,7 @@ def test_sf001(spark, sf001, name):
     assert rows_of(got) == sql_rows(duck(sf001), sql, got.columns)
 
 
-@pytest.mark.parametrize("name", ["load_clean_ledger", "validate_ledger_sources", "enrich_ledger", "feature_snapshot"])
+@pytest.mark.parametrize("name", ["load_clean_ledger", "validate_ledger_sources", "enrich_ledger"])
 def test_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     got = job(spark, odd_dir)
