@@ -96,7 +96,7 @@ def test_quality_rules(docs, spark):
     assert found[10].n_repeat_words == 9000 and found[10].base_failed and not found[4].kept and found[6].n_words == 0
     draw = random.Random(2)
     own = [" ".join(f"{w}{draw.random()}" for w in draw.choices(WORDS, k=250)) for _ in range(40)] + ["empty page", "no entry"]
-    menu = "\n".join(" ".join(WORDS[k:] + WORDS[:k]) + f" item {k}" for k in range(4))
+    menu = "\n".join(" ".join(w + end for w in WORDS) for end in "abcd")
     pages = spark.createDataFrame([(i, "h", f"{menu}\n{x}") for i, x in enumerate(own)], "doc_id long, source string, text string")
     verdicts = {r.doc_id: r for r in quality_rules.quality_verdicts(pages).collect()}
     assert {i for i, r in verdicts.items() if not r.kept} == {40, 41} and not verdicts[40].base_failed
