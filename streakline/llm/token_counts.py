@@ -3,14 +3,17 @@
 A document is cut into segments at places that no token crosses. A tree over the
 segments holds the sums of their characters and tokens, so an edit finds its place
 in a few steps, only the segments it touches are encoded again, and only the sums
-above them change.
+above them change. Touched segments are encoded after the last edit, those of many
+documents together.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -32,10 +35,10 @@ def segments(text: str, size: int) -> list[str]:
 class CountTree:
     """Sums of characters and tokens over the segments of one document."""
 
-    def __init__(self, parts: list[str], counts: list[int], count: Callable[[str], int]):
+    def __init__(self, parts: list[str], counts: list[int]):
         self.width = 1 << max(0, len(parts) - 1).bit_length()
         self.parts = parts + [""] * (self.width - len(parts))
-        self.count, self.encoded = count, 0
+        self.touched: set[int] = set()
         self.chars = [0] * self.width + [len(x) for x in self.parts]
         self.tokens = [0] * self.width + counts + [0] * (self.width - len(parts))
         for k in range(self.width - 1, 0, -1):
@@ -47,8 +50,19 @@ class CountTree:
 
     @property
     def total(self) -> int:
+        """Tokens of the document; touched segments count as 0 until ``settle``."""
         return self.tokens[1]
 
+    def to_encode(self) -> list[str]:
+        """Texts of the touched segments."""
+        return [self.parts[i] for i in sorted(self.touched)]
+
+    def settle(self, counts: list[int]) -> None:
+        """Take over the token counts of the texts in ``to_encode``."""
+        for i, tokens in zip(sorted(self.touched), counts):
+            self._set(i, self.parts[i], tokens)
+        self.touched.clear()
+
     def _find(self, at: int) -> tuple[int, int]:
         """The segment that holds the character ``at``, and the place where it begins."""
         k, begin = 1, 0
@@ -81,8 +95,9 @@ class CountTree:
         for i in range(first + 1, last + 1):
             if self.parts[i]:
                 self._set(i, "", 0)
-        self.encoded += len(text)
-        self._set(first, text, self.count(text))
+        self.touched -= set(range(first, last + 1))
+        self.touched.add(first)
+        self._set(first, text, 0)
 
     def _near(self, i: int, step: int) -> int | None:
         """The next segment that has text."""
@@ -92,7 +107,7 @@ class CountTree:
         return i if 0 <= i < self.width else None
 
 
-def count_after_edits(docs: DataFrame, tokens: list[bytes], key: str = "doc_id", size: int = 1000) -> DataFrame:
+def count_after_edits(docs: DataFrame, tokens: list[bytes], key: str = "doc_id", size: int = 250) -> DataFrame:
     """Token counts of each whole ``text`` before and after its ``edits``.
 
     ``edits`` is an array of (start, length, text), applied in order: each puts a
@@ -107,22 +122,25 @@ def count_after_edits(docs: DataFrame, tokens: list[bytes], key: str = "doc_id",
     names = ["n_tokens_before", "n_tokens", "n_chars", "n_chars_encoded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = shared.value
+        def counts(texts: list[list[str]]) -> Iterator[list[int]]:
+            """Token counts of the texts of each document, all encoded together."""
+            ends = shared.value.encode_column(pa.array([x for own in texts for x in own], pa.string()))[1]
+            each = iter(np.diff(ends).tolist())
+            return (list(islice(each, len(own))) for own in texts)
+
         for batch in ts.slices(batches, "text"):
             parts = [segments(text or "", size) for text in batch.column("text").to_pylist()]
-            ends = bpe.encode_column(pa.array([x for own in parts for x in own], pa.string()))[1]
-            found, at = [], 0
-            for own, edits in zip(parts, batch.column("edits").to_pylist()):
-                counts = (ends[at + 1 : at + len(own) + 1] - ends[at : at + len(own)]).tolist()
-                at += len(own)
-                tree = CountTree(own, counts, lambda text: int(bpe.encode_column(pa.array([text]))[1][-1]))
-                before = tree.total
+            trees = [CountTree(own, found) for own, found in zip(parts, counts(parts))]
+            before = [tree.total for tree in trees]
+            for tree, edits in zip(trees, batch.column("edits").to_pylist()):
                 for edit in edits or []:
                     if edit:
                         start, length, text = edit.values()
                         tree.replace(start or 0, length or 0, text or "")
-                found.append((before, tree.total, tree.chars[1], tree.encoded))
-            values = [pa.array(x, pa.int64()) for x in zip(*found)]
-            yield pa.RecordBatch.from_arrays([batch.column(key), *values], [key, *names])
+            touched = [tree.to_encode() for tree in trees]
+            for tree, found in zip(trees, counts(touched)):
+                tree.settle(found)
+            values = [before, [x.total for x in trees], [x.chars[1] for x in trees], [sum(map(len, x)) for x in touched]]
+            yield pa.RecordBatch.from_arrays([batch.column(key), *(pa.array(x, pa.int64()) for x in values)], [key, *names])
 
     return rows.mapInArrow(run, f"`{key}` {rows.schema[key].dataType.simpleString()}, {' long, '.join(names)} long")
