@@ -462,7 +462,7 @@ def train_boosted_trees_job(spark, source_dir):
 def production_model(spark, source_dir):
     """The model behind alias production, training the boosted model first if there is none."""
     registry = _registry(spark, source_dir)
-    if registry.alias_version("production") is None:
+    if registry.alias_run("production") is None:
         train_boosted_trees_job(spark, source_dir)
     return registry.load("production")
 
@@ -509,6 +509,7 @@ def ledger_to_scores_job(spark, source_dir):
     """Monthly backfill, training table, forest search with a logged run, then
     scores of the newest snapshot from the newly registered model."""
     backfill_monthly_feature_store_job(spark, source_dir)
+    build_training_table_job(spark, source_dir)
     train_forest_with_search_job(spark, source_dir)
     return score_latest_snapshot_job(spark, source_dir)
 

@@ -83,6 +83,22 @@ def test_boosted_run_logs_registers_and_scores_the_same_after_loading(spark, pla
     assert key(a) == key(b)
 
 
+def test_registered_runs_never_share_a_version(spark, planted, scratch_dir):
+    registry = models.ModelRegistry(spark, f"{scratch_dir}/registry")
+    assert registry.versions() is None and registry.alias_run("production") is None
+    small = models.fit_chain(planted, FEATURES, {}, models.forest(2, 200))
+    large = models.fit_chain(planted, FEATURES, {}, models.forest(3, 200))
+    assert registry.register(small, "b", "random_forest", alias="production") == 1
+    assert registry.register(large, "a", "random_forest") == 2
+    assert registry.load("production").stages[-1].getNumTrees == 2
+    registry.set_alias("production", "a")
+    assert registry.load("production").stages[-1].getNumTrees == 3
+    # A third run, logged for the same moment as the second one.
+    log = registry.versions().where("run_id = 'a'").select(F.lit("c").alias("run_id"), "kind", "created_at")
+    log.write.mode("append").parquet(registry._versions_path())
+    assert {r["run_id"]: r["version"] for r in registry.versions().collect()} == {"b": 1, "a": 2, "c": 3}
+
+
 def test_search_leaderboard_ranks_every_candidate(planted):
     grid = [models.Candidate(20, 10), models.Candidate(20, 100)]
     board = training_runs.cv_leaderboard(planted, grid=grid).collect()
