@@ -42,15 +42,19 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     word = ts.hashes(data, words.start, words.end)
     found, place = ts.windows(word, words.row, WIDTH)
     rows, hashes = [words.row[place]], [found]
+    length = np.bincount(words.row, minlength=len(texts))
     for n in range(1, WIDTH):
-        short = np.bincount(words.row, minlength=len(texts)) == n
-        whole, at = ts.windows(word, words.row, n)
-        kept = short[words.row[at]]
-        rows.append(words.row[at][kept])
-        hashes.append(ts.mixed(whole[kept] + np.uint64(n)))
+        short = np.flatnonzero(length[words.row] == n)
+        whole, at = ts.windows(word[short], words.row[short], n)
+        rows.append(words.row[short][at])
+        hashes.append(ts.mixed(whole + np.uint64(n)))
     row, found = np.concatenate(rows), np.concatenate(hashes)
-    order = np.lexsort((found, row))
+    order = np.argsort(row, kind="stable")
     row, found = row[order], found[order]
+    # Sorting text by text is several times faster than one sort by both keys.
+    first = ts.runs(row, len(texts)).tolist()
+    for start, end in zip(first, first[1:]):
+        found[start:end].sort()
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (found[1:] != found[:-1])
     return row[new], found[new]
