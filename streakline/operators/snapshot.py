@@ -115,6 +115,10 @@ def customer_history_by_window(daily: DataFrame, dates, cfg: FeatureConfig = DEF
     first active day appears once, the daily pipeline is read once, and the
     customer partitioning carries through to the window.  ``daily`` must
     carry ``next_day`` (see ``daily.with_gaps``).
+
+    Gap medians need the gaps themselves: one list per customer is joined to
+    its listed dates, and each date takes the part before it.  That reads
+    ``daily`` a second time, so callers checkpoint it first.
     """
     listed = sorted(set(dates))
     t = F.col("_t")
@@ -177,7 +181,6 @@ def customer_history_by_window(daily: DataFrame, dates, cfg: FeatureConfig = DEF
     cols += [
         F.count(gap).over(life).alias("_gap_n"),
         F.avg(gap).over(life).alias("_gap_mean"),
-        F.sort_array(F.collect_list(gap).over(life)).alias("_gap_list"),
         F.max(gap).over(life).alias("_gap_max"),
         F.stddev_samp(gap).over(life).alias("_gap_std"),
         F.sum(F.when(gap > cfg.long_gap_days, 1).otherwise(0)).over(life).cast("bigint").alias("_long_gaps"),
@@ -185,11 +188,19 @@ def customer_history_by_window(daily: DataFrame, dates, cfg: FeatureConfig = DEF
     return (
         stacked.select("customer_id", "_t", "_grid", *cols)
         .where(F.col("_grid"))
+        .join(_customer_gaps(daily), "customer_id", "left")
+        .withColumn("_gap_list", F.sort_array(F.slice("_gaps", F.lit(1), F.col("_gap_n").cast("int"))))
         .withColumn("_gap_median", _sorted_median(F.col("_gap_list")))
         .select(F.date_from_unix_date("_t").alias("as_of"), "customer_id", *_history_columns(cfg))
     )
 
 
+def _customer_gaps(daily: DataFrame) -> DataFrame:
+    """All gaps of each customer in day order, so that a date's earlier gaps are the first ``_gap_n``."""
+    by_day = F.sort_array(F.collect_list(F.struct("day", "gap_days")))
+    return daily.where(F.col("gap_days").isNotNull()).groupBy("customer_id").agg(by_day["gap_days"].alias("_gaps"))
+
+
 def _sorted_median(arr: Column) -> Column:
     """Median of a sorted numeric array: the middle value, or the mean of the two middle ones."""
     n = F.size(arr)

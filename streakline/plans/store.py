@@ -2,7 +2,7 @@
 
 A backfill computes many snapshot dates in one Spark job per chunk of
 dates: the customer-day rollup is built once (and checkpointed when there
-is more than one chunk), then each chunk is one windowed pass over every
+is more than one date), then each chunk is one windowed pass over every
 customer's days and the chunk's dates, so no date rescans the ledger.
 Each chunk replaces exactly its dates' partitions, so a backfill stopped
 partway and started again ends with the same table.
@@ -52,7 +52,7 @@ def backfill_store(
         return read_store(sources.spark, store_path, [], cfg)
     daily = fx.build_daily(sources, cfg, before=max(listed))
     chunks = [listed[i : i + chunk_days] for i in range(0, len(listed), chunk_days)]
-    if len(chunks) > 1:
+    if len(listed) > 1:
         require_checkpoint_dir(sources.spark)
         daily = daily.checkpoint()
         first = daily.agg(F.min("day")).first()[0]
