@@ -112,8 +112,8 @@ def customer_history_by_window(daily: DataFrame, dates, cfg: FeatureConfig = DEF
     The sequence comes from one pass over the daily rows: each active day
     yields itself and the listed dates after it up to the customer's next
     active day (all later dates for the last one), so every date after the
-    first active day appears once, the daily pipeline is read once, and the
-    customer partitioning carries through to the window.  ``daily`` must
+    first active day appears once, and the customer partitioning carries
+    through to the window.  Days from the last date on are left out.  ``daily`` must
     carry ``next_day`` (see ``daily.with_gaps``).
 
     Gap medians need the gaps themselves: one list per customer is joined to
@@ -121,6 +121,7 @@ def customer_history_by_window(daily: DataFrame, dates, cfg: FeatureConfig = DEF
     ``daily`` a second time, so callers checkpoint it first.
     """
     listed = sorted(set(dates))
+    daily = daily.where(F.col("day") < F.lit(listed[-1]))
     t = F.col("_t")
     owned = F.filter(
         F.array(*[F.lit(d) for d in listed]),
