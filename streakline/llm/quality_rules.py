@@ -17,7 +17,9 @@ from streakline.llm.storage import stored
 SYMBOLS = b"#*$%&|<>"
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-_LINES = "lines array<struct<line: long, words: long>>, sketch long"
+_LINES = "lines array<struct<line: long, words: long>>, sketch binary"
+#: Parts of a sketch. At a similarity of 0.75, estimates from so many deviate by 0.04.
+_PARTS = 128
 _DIGITS = ts.LOWER.copy()
 _DIGITS[ord("0") : ord("9") + 1] = ord("0")
 
@@ -51,7 +53,6 @@ def _measure(texts: pa.Array) -> dict[str, pa.Array]:
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(plain * (2 * _rank(first, inside) + np.uint64(1)))])
     normal = _distinct_lines(lines.row, ts.mixed(total[first + inside] - total[first]).view(np.int64), inside)
     cuts = ts.runs(normal.row.to_numpy(), n)
-    sketch = pd.Series(triple.view(np.int64)).groupby(words.row[place]).min().reindex(range(n))
     return {
         "n_words": np.bincount(words.row, minlength=n),
         "word_chars": ts.per_row(~space[data] & ((data & 0xC0) != 0x80), offsets),
@@ -62,10 +63,19 @@ def _measure(texts: pa.Array) -> dict[str, pa.Array]:
             pa.array(cuts, pa.int32()),
             pa.StructArray.from_arrays([pa.array(normal.line), pa.array(normal.words, pa.int64())], ["line", "words"]),
         ),
-        "sketch": pa.array(sketch.astype("Int64")),
+        "sketch": pa.array(_sketches(triple, words.row[place], n), pa.binary()),
     }
 
 
+def _sketches(triple: np.ndarray, row: np.ndarray, n: int) -> list[bytes]:
+    """The smallest hash in each part of the hash range, as one byte from 1 to 255, or 0 for an empty part."""
+    part = row * _PARTS + (triple >> np.uint64(57)).astype(np.int64)
+    smallest = pd.Series(triple).groupby(part).min()
+    found = np.zeros((n, _PARTS), np.uint8)
+    found.reshape(-1)[smallest.index.to_numpy()] = ts.mixed(smallest.to_numpy()) % np.uint64(255) + np.uint64(1)
+    return [x.tobytes() for x in found]
+
+
 def _rank(first: np.ndarray, inside: np.ndarray) -> np.ndarray:
     """Place of every word within its line."""
     return (np.arange(int(inside.sum())) - np.repeat(first, inside)).astype(np.uint64)
@@ -76,8 +86,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
     Adds to ``doc_id`` and ``source``: n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, the distinct normalised lines with their word
-    counts, and a sketch, the smallest hash of a three-word window. A null text has
-    no words.
+    counts, and a sketch of the text's three-word windows, from which the similarity
+    of two texts can be estimated. A null text has no words.
     """
     keys = docs.select("doc_id", "source", "text")
     kinds = ", ".join(f"`{c}` {keys.schema[c].dataType.simpleString()}" for c in ("doc_id", "source"))
@@ -91,23 +101,54 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return keys.mapInArrow(run, f"{kinds}, {' long, '.join(_COUNTS)} long, {_LINES}")
 
 
-def boilerplate_lines(measured: DataFrame, line_limit: int = 20) -> DataFrame:
+def _unrelated(sketches: list[bytes], enough: int, percent: int = 75) -> list[bytes]:
+    """Sketches of which no two are similar, one for each group of near copies; the search ends at ``enough``."""
+    left = np.frombuffer(b"".join(sorted(sketches)), np.uint8).reshape(-1, _PARTS)
+    found: list[bytes] = []
+    while len(left) and len(found) < enough:
+        found.append(left[0].tobytes())
+        same = ((left == left[0]) & (left > 0)).sum(1)
+        left = left[100 * same < percent * ((left | left[0]) > 0).sum(1)]
+    return found
+
+
+def _one_of_each_group(holders: DataFrame, enough: int) -> DataFrame:
+    """``line`` and ``sketches``, reduced to one sketch for each group of near copies."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_unrelated(x, enough) for x in batch.column("sketches").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("line"), pa.array(found, pa.list_(pa.binary()))], ["line", "sketches"])
+
+    return holders.select("line", "sketches").mapInArrow(run, "line long, sketches array<binary>")
+
+
+def boilerplate_lines(measured: DataFrame, line_limit: int = 20, block: int = 500) -> DataFrame:
     """Lines that more than ``line_limit`` unrelated documents of one host share.
 
-    Copies don't make a line boilerplate: documents are told apart by their
-    sketch, which copies and most near copies share, and more than half of the
-    documents that hold the line must be unrelated. So a menu is found by the pages
-    that have a text of their own beside it.
+    Copies don't make a line boilerplate: documents whose texts have an estimated
+    similarity of 0.75 or more count once. So a menu is found by the pages that
+    have a text of their own beside it, however many copies hold it too.
+
+    The holders of a line are compared in blocks of about ``block`` different
+    sketches, and then what is left of the blocks.
     """
-    return (
-        measured.select("source", "sketch", F.explode("lines").alias("l"))
-        .groupBy(F.xxhash64("source", "l.line").alias("line"), "sketch")
-        .agg(F.count("*").alias("copies"))
-        .groupBy("line")
-        .agg(F.count("*").alias("unrelated"), F.sum("copies").alias("documents"))
-        .where((F.col("unrelated") > line_limit) & (2 * F.col("unrelated") > F.col("documents")))
-        .select("line")
+    held = measured.select("source", "sketch", F.explode("lines").alias("l")).select(F.xxhash64("source", "l.line").alias("line"), "sketch")
+    common = stored(
+        held.select("line", F.xxhash64("sketch").alias("version")).distinct()
+        .groupBy("line").agg(F.count("*").alias("versions"))
+        .where(F.col("versions") > line_limit)
     )
+    part = F.pmod(F.xxhash64("sketch"), F.ceil(F.col("versions") / block))
+    blocks = held.join(broadcast_if_small(common), "line").groupBy("line", part.alias("part")).agg(F.collect_set("sketch").alias("sketches"))
+    first = _one_of_each_group(blocks, line_limit + 1)
+    # A block with enough unrelated documents settles its line.
+    few = F.when(F.size("sketches") <= line_limit, F.col("sketches"))
+    lines = first.groupBy("line").agg(F.max(F.size("sketches")).alias("most"), F.flatten(F.collect_list(few)).alias("rest"))
+    settled = F.col("most") > line_limit
+    lines = stored(lines.select("line", settled.alias("settled"), F.when(~settled, F.col("rest")).alias("sketches")))
+    merged = _one_of_each_group(lines.where("NOT settled"), line_limit + 1).where(F.size("sketches") > line_limit)
+    return lines.where("settled").select("line").union(merged.select("line"))
 
 
 def quality_verdicts(
@@ -123,7 +164,9 @@ def quality_verdicts(
     when more than ``max_repeat_percent`` of them stand in repeated three-word
     windows. Beyond that, boilerplate lines of the document's host
     (``source``) are removed, and a document left with under
-    ``min_left_percent`` of its words is depleted and rejected.
+    ``min_left_percent`` of its words is depleted and rejected. Near copies of one
+    text count once when a line's documents are counted, so a group of copies isn't
+    rejected for the lines that only its members share.
 
     A null or empty text has no words and fails. Null sources form one host.
     Each row is judged by itself, so repeated rows get equal verdicts. Other

@@ -102,6 +102,20 @@ def test_quality_rules(docs, spark):
     assert {i for i, r in verdicts.items() if not r.kept} == {40, 41} and not verdicts[40].base_failed
 
 
+def test_boilerplate_on_hosts_of_mostly_template_and_copies(spark):
+    """Made-up pages: a menu makes up three quarters of each, and one page has many near copies."""
+    draw = random.Random(6)
+    new = lambda n: " ".join(f"w{draw.random()}" for _ in range(n))
+    menu = "\n".join(new(25) for _ in range(6))
+    article = [new(20) for _ in range(20)]
+    pages = [("menu", f"{menu}\n{new(50)}") for _ in range(60)]
+    pages += [("copies", "\n".join([*article[:k], new(20), *article[k + 1 :]])) for k in range(20) for _ in range(5)]
+    pages += [("both", f"{menu}\n{new(50)}") for _ in range(30)] + [("both", f"{menu}\n{' '.join(article)}")] * 200
+    rows = spark.createDataFrame([(i, *x) for i, x in enumerate(pages)], "doc_id long, source string, text string")
+    kept = {r.doc_id for r in quality_rules.quality_verdicts(rows).collect() if r.kept}
+    assert kept == {i for i, (host, text) in enumerate(pages) if host == "copies" or article[0] in text}
+
+
 def test_licenses(spark):
     texts = ["All rights  reserved. Cc-BY x cc by", "Released under the MIT License.", "the license under mit", None]
     found = [tuple(r)[1:7] for r in licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
