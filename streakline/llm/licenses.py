@@ -1,10 +1,12 @@
-"""Find licence statements in whole texts: fixed phrases, and lines that contain a known notice.
-
-Lines are compared with notices as sets of words. A line matches a notice if it
-holds at least a given share of the notice's words. Words are ordered by how many
-lines hold them, rarest first, and a line is compared only with notices one of
-whose first words it holds: any line above the threshold must hold one of them.
-All of it runs on built-in functions.
+"""Find licence statements in whole texts: fixed phrases, and passages that hold a known notice.
+
+Passages are compared with notices as sets of words, whatever line breaks and
+comment marks stand between the words. A passage matches a notice if it is about
+as long and holds at least a given share of the notice's words. Texts are cut into
+overlapping pieces, so that every passage lies in one of them. Words are ordered by
+how many pieces hold them, rarest first, and a piece is compared only with notices
+one of whose first words it holds: any match must hold one of them. All of it runs
+on built-in functions.
 """
 
 from __future__ import annotations
@@ -72,21 +74,38 @@ def phrase_places(docs: DataFrame) -> DataFrame:
     )
 
 
-def matching_notices(lines: DataFrame, notices: dict[str, str], share: float) -> DataFrame:
-    """Every pair of a line and a notice of whose words the line holds at least ``share``.
+def _longest(words: int) -> int:
+    """Words of the longest passage that is compared with a notice of so many words."""
+    return words + words // 4
+
+
+def pieces(text: Column, overlap: int, step: int = 100) -> Column:
+    """Pieces of the text that begin every ``step`` words and run ``overlap`` words into the next one."""
+    word = f"{_WORD}++{_GAP}*+"
+    return F.regexp_extract_all(text, F.lit(f"(?=((?:{word}){{1,{step + overlap}}}+))(?:{word}){{1,{step}}}+"), F.lit(1))
 
-    ``lines`` has a ``line`` text and any other columns, which are kept beside the
-    notice's ``label`` and the share that the line ``holds``.
+
+def matching_notices(texts: DataFrame, notices: dict[str, str], share: float) -> DataFrame:
+    """Pairs of a text and a notice of whose words a passage of the text holds at least ``share``.
+
+    ``texts`` has a ``text`` and any other columns, which are kept beside the
+    notice's ``label`` and the share that the passage ``holds``. A pair can come
+    several times.
     """
-    spark = lines.sparkSession
+    spark = texts.sparkSession
     sets = {notice: set(notice.split()) for notice in notices}
     needed = {notice: ceil(share * len(words) - 1e-9) for notice, words in sets.items()}
     vocabulary = sorted(set().union(*sets.values()))
-
-    words = F.split(F.lower("line"), f"{_GAP}+")
-    held = lines.withColumn("held", F.array_intersect(F.array(*map(F.lit, vocabulary)), words)).drop("line")
-    # A shorter line can't hold enough of any notice.
-    held = stored(held.where(F.size("held") >= min(needed.values())))
+    array = lambda words: F.array(*map(F.lit, words))
+
+    overlap = max(_longest(len(notice.split())) for notice in notices)
+    words = F.transform(pieces(F.col("text"), overlap), lambda piece: F.split(F.lower(piece), f"{_GAP}+"))
+    cut = texts.withColumn("words", F.explode(words)).drop("text")
+    # Exploded, so that the conditions below don't each compute it anew.
+    held = cut.withColumn("held", F.explode(F.array(F.array_intersect(array(vocabulary), "words"))))
+    # Few pieces hold enough of any notice.
+    enough = [F.size(F.array_intersect("held", array(sorted(sets[x])))) >= needed[x] for x in notices]
+    held = stored(held.where(F.size("held") >= min(needed.values())).where(reduce(Column.__or__, enough)))
     counts = {r.word: r["count"] for r in held.select(F.explode("held").alias("word")).groupBy("word").count().collect()}
     order = sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
@@ -94,20 +113,22 @@ def matching_notices(lines: DataFrame, notices: dict[str, str], share: float) ->
     for notice, label in notices.items():
         ordered = sorted(sets[notice], key=order.index)
         for place, word in enumerate(ordered[: len(ordered) - needed[notice] + 1]):
-            prefixes.append((word, label, ordered, needed[notice], len(ordered) - place))
-    first_words = spark.createDataFrame(prefixes, "word string, label string, notice array<string>, needed int, rest int")
+            prefixes.append((word, label, ordered, needed[notice], len(ordered) - place, _longest(len(notice.split()))))
+    first_words = spark.createDataFrame(prefixes, "word string, label string, notice array<string>, needed int, rest int, longest int")
 
-    ordered_line = F.array_intersect(F.array(*map(F.lit, order)), "held")
+    # A passage begins at each word, the last ones being shorter.
+    passages = F.transform(F.sequence(F.lit(1), F.size("words")), lambda at: F.size(F.array_intersect("notice", F.slice("words", at, F.col("longest")))))
     return (
-        held.withColumn("held", ordered_line)
+        held.withColumn("held", F.array_intersect(array(order), "held"))
         .select("*", F.posexplode("held").alias("place", "word"))
         .join(F.broadcast(first_words), "word")
         # What follows the shared word on either side must still be enough.
         .where(F.least(F.size("held") - F.col("place"), "rest") >= F.col("needed"))
-        .withColumn("holds", F.size(F.array_intersect("notice", "held")))
+        .where(F.size(F.array_intersect("notice", "held")) >= F.col("needed"))
+        .withColumn("holds", F.array_max(passages))
         .where("holds >= needed")
         .withColumn("holds", F.col("holds") / F.size("notice"))
-        .drop("held", "place", "word", "notice", "needed", "rest")
+        .drop("words", "held", "place", "word", "notice", "needed", "rest", "longest")
     )
 
 
@@ -116,15 +137,14 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, share: flo
 
     Gives n_words, n_base (places of the fixed phrases), the first and last such
     place as a word number, base_labels and labels (comma-joined, sorted), and a
-    score: 1 with a fixed phrase, else the largest share of a notice that one line
-    holds, or 0. A null or empty text has no words, no labels and score 0. Rows
+    score: 1 with a fixed phrase, else the largest share of a notice that one
+    passage holds, or 0. A null or empty text has no words, no labels and score 0. Rows
     with equal ids and texts get equal results, and other columns are ignored.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("_row", F.xxhash64("doc_id", "text"))
-    lines = rows.select("_row", F.explode(F.split("text", "\n")).alias("line"))
     found = (
-        matching_notices(lines, notices, share)
+        matching_notices(rows.select("_row", "text"), notices, share)
         .groupBy("_row")
         .agg(F.collect_set("label").alias("extra"), F.max("holds").alias("holds"))
     )

@@ -123,6 +123,18 @@ def test_licenses(spark):
     assert found[1] == (5, 0, None, None, "", "mit") and found[2][5] == "" and found[3] == (0, 0, None, None, "", "")
 
 
+def test_wrapped_and_scattered_licence_notices(spark):
+    mit = """// Permission is hereby granted, free of charge, to any person obtaining a copy
+        // of this software and associated documentation files (the "Software"), to deal"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+        * modification, are permitted provided that the following conditions are met:"""
+    scattered = f" {TEXT} ".join("released into the public domain".split())
+    texts = [mit, bsd, f"{TEXT} x y {mit} {TEXT}", scattered, *(f"{'w ' * k}{bsd}" for k in range(80, 125))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.labels for r in licenses.find_licenses(rows).orderBy("doc_id").collect()]
+    assert found == ["mit", "bsd", "mit", "", *["bsd"] * 45]
+
+
 def test_language_spans(spark):
     draw, make = random.Random(3), {"aa": "kala mena tolu visa", "bb": "strong bridge church thrift"}
     text = lambda lang, n: " ".join(draw.choices(make[lang].split(), k=n))
