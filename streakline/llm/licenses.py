@@ -63,7 +63,7 @@ def phrase_places(docs: DataFrame) -> DataFrame:
     counted = docs.withColumn("n_words", _words(text)).withColumn(
         "n_base", F.when(possible, F.regexp_count(text, F.lit(anywhere)).cast("long")).otherwise(0)
     )
-    before_first = F.substring(text, F.lit(1), F.regexp_instr(text, F.lit(anywhere)) - 1)
+    before_first = F.regexp_extract(text, f"(?s)^(.*?){anywhere}", 1)
     before_last = F.regexp_extract(text, f"(?s)^(.*){anywhere}", 1)
     labels = [F.when(text.rlike(f"(?i){_phrase(words)}"), label) for words, label in PHRASES.items()]
     there = F.col("n_base") > 0

@@ -123,6 +123,12 @@ def test_licenses(spark):
     assert found[1] == (5, 0, None, None, "", "mit") and found[2][5] == "" and found[3] == (0, 0, None, None, "", "")
 
 
+def test_first_licence_phrase_after_emoji(spark):
+    row = spark.createDataFrame([(1, "\U0001f600" * 30 + " one two. All rights reserved, cc by")], "doc_id long, text string")
+    found = licenses.find_licenses(row).first()
+    assert (found.n_words, found.first_word, found.last_word) == (8, 3, 6)
+
+
 def test_wrapped_and_scattered_licence_notices(spark):
     mit = """// Permission is hereby granted, free of charge, to any person obtaining a copy
         // of this software and associated documentation files (the "Software"), to deal"""
