@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -24,12 +25,15 @@ from pyspark.sql import functions as F
 from streakline.llm import text_scan as ts
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|template|noscript|iframe|svg|select|button)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
-    r"|</?[a-z][^>]*+>|<[!?][^>]*+>",
+    r"<!--(?:-?>|.*?(?:-->|\Z))"
+    r"""|<(/?)([a-z][^\s/>]*+)(?:((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|[^>]*+>)"""
+    r"|<[!?][^>]*+>",
     re.I | re.S,
 )
+#: Elements without tags inside: only their end tag or the end of the page ends them.
+_RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>", re.I) for tag in "script style title textarea iframe".split()}
+#: Elements whose text isn't part of the page's text. One that is never closed hides nothing.
+SKIPPED = set("template noscript svg select button".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -59,7 +63,9 @@ def blocks(html: str) -> list[Block]:
     """Text blocks in page order, with the tags and names of the elements around each."""
     found: list[Block] = []
     parts: list[str] = []
-    stack: list[tuple[str, list[str]]] = []
+    # For a skipped element, the last item is what had been read before it.
+    stack: list[tuple[str, list[str], tuple | None]] = []
+    is_open: Counter[str] = Counter()
     path: list[str] = []
 
     def close() -> None:
@@ -71,34 +77,55 @@ def blocks(html: str) -> list[Block]:
     def add(text: str) -> None:
         nonlocal path
         if text and not parts:
-            path = [name for _, names in stack for name in names]
+            path = [name for _, names, _ in stack for name in names]
         if text:
             parts.append(text)
 
     def leave(tag: str) -> None:
-        for k in range(len(stack) - 1, max(-1, len(stack) - 200), -1):
-            if stack[k][0] == tag:
-                del stack[k:]
-                return
+        nonlocal path
+        if not is_open[tag]:
+            return
+        name = None
+        while name != tag:
+            name, _, before = stack.pop()
+            is_open[name] -= 1
+        if before:
+            n_found, parts[:], path = before
+            del found[n_found:]
+
+    def has_sibling(tag: str) -> bool:
+        for name, _, before in reversed(stack[-8:]):
+            if name == tag or before:
+                return name == tag
+        return False
 
     at = 0
-    for match in _TOKEN.finditer(html):
+    while match := _TOKEN.search(html, at):
         add(html[at : match.start()])
         at = match.end()
-        tag = (match[3] or "").lower()
+        tag, attributes = (match[2] or "").lower(), match[3] or ""
         if not tag:
             continue
-        if tag not in INLINE:
+        if not match[1]:
+            if attributes.endswith("/") and (tag == "svg" or is_open["svg"]):
+                continue
+            if tag in _RAW:
+                end = _RAW[tag].search(html, at)
+                at = end.end() if end else len(html)
+                continue
+        skipped = tag in SKIPPED and not match[1]
+        if tag not in INLINE and not skipped:
             close()
         elif tag in ("br", "td", "th") and parts:
             parts.append(" ")
-        if match[2]:
+        if match[1]:
             leave(tag)
         elif tag not in VOID:
-            if tag in CLOSES_SELF and any(name == tag for name, _ in stack[-8:]):
+            if tag in CLOSES_SELF and has_sibling(tag):
                 leave(tag)
-            names = [w for x in _NAMES.findall(match[4]) for w in re.split(r"[^a-z]+", x.lower()) if w] if match[4] else []
-            stack.append((tag, [tag, *names]))
+            names = [w for x in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", x.lower()) if w] if attributes else []
+            stack.append((tag, [tag, *names], (len(found), list(parts), path) if skipped else None))
+            is_open[tag] += 1
     add(html[at:])
     close()
     return found

@@ -169,6 +169,14 @@ def test_main_text(spark):
     assert found[0] == "On & on\n\nSome alpha bold text\n\nMore" and found[60] == found[61] == ""
 
 
+def test_page_text_is_whole_after_unclosed_and_unknown_tags():
+    text = lambda html: " ".join(x.text for x in html_text.blocks(html))
+    for tag in ("<svg class='a'/>", "<button>", "<select>", "<svg-icon></svg-icon>", "<title-bar>", "<!-->"):
+        assert text(f"<article><p>One</p>{tag}<p>Two</article><p>Three") == "One Two Three"
+    assert text("<p>One <button><p>no</p></button>two<svg><title/><g><path/></svg> three<script>'</p>'</script>") == "One two three"
+    assert [x.path for x in html_text.blocks(f"<nav>{'<i>' * 500}Menu</nav>Text")][1] == []
+
+
 def test_vector_search(spark):
     draw = np.random.default_rng(0)
     vectors = [(i, [float(x) for x in draw.normal(size=8)]) for i in range(300)] + [(300, None), (301, [None] * 8), (302, [float("nan")] * 8)]
