@@ -235,7 +235,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Two documents are linked if their sets of five-word shingles have a Jaccard
     similarity of at least ``percent`` (75 or more). ``component_id`` is the
-    smallest doc_id that links reach. A null or empty text has no shingles and is
+    smallest doc_id that links reach; null ids count only if there is no other. A null or empty text has no shingles and is
     linked with nothing. Repeated rows are copies of each other; other columns are
     ignored; no rows give no rows.
 
@@ -247,12 +247,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         raise ValueError("signatures are made for similarities of 75 percent or more")
     docs = docs.select("doc_id", "text")
     sets = stored(shingle_sets(docs))
-    holder = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id")).alias("d"))
+    one = F.min(F.struct("text_id", F.col("doc_id").alias("held_by"))).alias("d")
+    holder = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), one)
     telling = stored(telling_signatures(docs))
-    wanted = stored(telling.select("set_id").distinct().join(holder, "set_id").select("set_id", "d.*"))
+    wanted = stored(telling.select("set_id").distinct().join(holder, "set_id").select("set_id", F.col("d.text_id").alias("of_text"), "d.held_by"))
     texts = stored(
         docs.withColumn("text_id", F.xxhash64("text"))
-        .join(broadcast_if_small(wanted), ["doc_id", "text_id"])
+        .join(broadcast_if_small(wanted), F.expr("text_id = of_text AND doc_id <=> held_by"))
         .select("set_id", "text")
         .dropDuplicates(["set_id"])
     )
@@ -269,7 +270,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = links.union(stored(similar_across(telling, roots, texts, percent)))
     roots = connected_components(links)
 
-    first = holder.select("set_id", "d.doc_id").join(roots, F.col("set_id") == F.col("node"), "left")
+    first = holder.select("set_id", "doc_id").join(roots, F.col("set_id") == F.col("node"), "left")
     first = first.select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
     component = first.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     of_set = first.join(component, "root").select("set_id", "component_id")

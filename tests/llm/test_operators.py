@@ -65,6 +65,12 @@ def test_near_duplicates(docs, spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_a_row_without_id(spark):
+    rows = [(None, TEXT), (8, TEXT), (9, TEXT), (3, TEXT + " end")]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.component_id for r in found] == [3] * 4
+
+
 def test_near_duplicates_match_all_pairs(spark):
     """Chains of edited copies, with similarities on both sides of the threshold."""
     draw, texts = random.Random(1), []
