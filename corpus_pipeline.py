@@ -17,9 +17,14 @@ from streakline.llm.sampling import held_out
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the word statistics and aren't mostly boilerplate lines."""
-    kept = quality_rules.quality_verdicts(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Documents that pass the word statistics and aren't mostly boilerplate lines.
+
+    Each row is judged by its own text and source, whatever other rows have its id.
+    """
+    key = F.struct("doc_id", "source", F.xxhash64("text").alias("text_id"))
+    verdicts = quality_rules.quality_verdicts(docs.withColumn("doc_id", key))
+    kept = verdicts.where("kept").select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").select(docs.columns)
 
 
 def keep_by_model(spark: SparkSession, docs: DataFrame, sf_dir: str, threshold: float = 0.3) -> DataFrame:
@@ -30,9 +35,23 @@ def keep_by_model(spark: SparkSession, docs: DataFrame, sf_dir: str, threshold:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = near_duplicates.near_duplicate_groups(docs).select("component_id").distinct()
-    return docs.join(first, docs.doc_id == first.component_id, "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the smallest id of each group of near duplicates.
+
+    A document without an id stands for its group only if no other has one.
+    Different texts that share an id are different documents, and texts without
+    words are no duplicates of each other.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_id"))
+    groups = near_duplicates.near_duplicate_groups(docs.withColumn("doc_id", key))
+    first = groups.select(F.col("component_id").alias("_key")).distinct()
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    return (
+        docs.withColumn("_key", key)
+        .join(first, "_key", "left_semi")
+        .withColumn("_copy", F.when(has_words, F.lit(0)).otherwise(F.monotonically_increasing_id()))
+        .dropDuplicates(["_key", "_copy"])
+        .select(docs.columns)
+    )
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

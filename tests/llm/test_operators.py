@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from streakline.llm import (
     byte_bpe, html_text, language_id, licenses, near_duplicates, packing, quality_model, quality_rules, token_counts, vector_search,
 )
@@ -108,6 +109,18 @@ def test_quality_rules(docs, spark):
     assert {i for i, r in verdicts.items() if not r.kept} == {40, 41} and not verdicts[40].base_failed
 
 
+def test_corpus_stages_judge_each_row_by_itself(spark):
+    draw = random.Random(7)
+    a, b, c = (" ".join(f"w{draw.random()}" for _ in range(60)) for _ in range(3))
+    make = lambda rows: spark.createDataFrame([(i, text, "h") for i, text in rows], "doc_id long, text string, source string")
+    by_text = lambda df: sorted((r.doc_id or 0, r.text or "") for r in df.collect())
+    kept = corpus_pipeline.keep_by_rules(spark, make([(None, a), (None, "short"), (5, b), (5, "short")]), "")
+    assert by_text(kept) == [(0, a), (5, b)]
+    rows = [(None, a), (5, b), (5, c), (5, c), (6, b + " end"), (None, c), (7, ""), (7, None), (7, None)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, make(rows), "")
+    assert by_text(kept) == sorted([(0, a), (5, b), (5, c), (7, ""), (7, ""), (7, "")])
+
+
 def test_boilerplate_on_hosts_of_mostly_template_and_copies(spark):
     """Made-up pages: a menu makes up three quarters of each, and one page has many near copies."""
     draw = random.Random(6)
