@@ -186,32 +186,36 @@ class ByteBpe:
         data, start, length = self._bytes
         return ts.gathered(data, start[ids], length[ids])
 
+    def decode_rows(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of many rows' ids, and the offsets of the rows, for ids with offsets ``ends``."""
+        total = np.concatenate([[0], np.cumsum(self._bytes[2][ids])])
+        return self.decode(ids), total[ends]
 
-def binary_rows(data: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Column of binary values that lie end to end in ``data``."""
-    values = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
-    )
-    return values.cast(pa.binary())
 
-
-def encode(docs: DataFrame, tokens: list[bytes], split: str = SPLIT, key: str = "doc_id") -> DataFrame:
+def encode(docs: DataFrame, tokens: list[bytes], split: str = SPLIT, key: str = "doc_id", decoded: bool = False) -> DataFrame:
     """Token ids of each row's whole ``text``: the key, and ``ids`` as binary.
 
-    Ids are packed as little-endian unsigned 32-bit integers. A null or empty
-    text has no ids. Rows are encoded one by one, so repeated rows and null
-    keys stay as they are; other columns are dropped. The vocabulary is sent to
-    each executor once.
+    Ids are packed as little-endian unsigned 32-bit integers. With ``decoded``, the
+    same task also decodes them, and the bytes they stand for come as a third
+    column, to check or digest them.
+
+    A null or empty text has no ids. Rows are encoded one by one, so repeated rows
+    and null keys stay as they are; no rows give no rows, and other columns are
+    dropped. The vocabulary is sent to each executor once.
     """
     bpe = docs.sparkSession.sparkContext.broadcast(ByteBpe(tokens, split))
+    names = [key, "ids", "decoded"] if decoded else [key, "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ts.slices(batches, "text"):
             ids, ends = bpe.value.encode_column(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column(key), binary_rows(ids.astype("<u4").view(np.uint8), 4 * ends)], [key, "ids"])
+            values = [batch.column(key), ts.binary_rows(ids.astype("<u4").view(np.uint8), 4 * ends)]
+            if decoded:
+                values.append(ts.binary_rows(*bpe.value.decode_rows(ids, ends)))
+            yield pa.RecordBatch.from_arrays(values, names)
 
     rows = docs.select(key, "text")
-    return rows.mapInArrow(run, f"`{key}` {rows.schema[key].dataType.simpleString()}, ids binary")
+    return rows.mapInArrow(run, f"`{key}` {rows.schema[key].dataType.simpleString()}, {' binary, '.join(names[1:])} binary")
 
 
 def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
@@ -219,7 +223,7 @@ def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
     bpe = encoded.sparkSession.sparkContext.broadcast(ByteBpe(tokens))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ts.slices(batches, "ids"):
             texts = [None if x is None else bpe.value.decode(np.frombuffer(x, "<u4")).tobytes() for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 

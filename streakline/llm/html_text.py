@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streakline.llm import text_scan as ts
+from streakline.llm.sampling import in_share
 
 _TOKEN = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))"
@@ -42,6 +43,10 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new sibling closes.
 CLOSES_SELF = set("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold nothing but text and inline elements.
+TEXTUAL = set("p h1 h2 h3 h4 h5 h6".split())
+#: Elements that can hold another list item or cell inside one.
+HOLDERS = set("ul ol menu dl table select section article aside nav header footer main form".split())
 
 #: What tags and class names say about the text inside, for the training pages.
 ARTICLE = "article main content post entry story body-text article-body post-content".split()
@@ -93,9 +98,10 @@ def blocks(html: str) -> list[Block]:
             n_found, parts[:], path = before
             del found[n_found:]
 
-    def has_sibling(tag: str) -> bool:
-        for name, _, before in reversed(stack[-8:]):
-            if name == tag or before:
+    def is_within(tag: str) -> bool:
+        """Whether such an element is still open and would end here: none that may hold another one lies between."""
+        for name, _, before in reversed(stack if is_open[tag] else []):
+            if name == tag or before or name in HOLDERS or (tag in TEXTUAL and name not in INLINE):
                 return name == tag
         return False
 
@@ -121,7 +127,9 @@ def blocks(html: str) -> list[Block]:
         if match[1]:
             leave(tag)
         elif tag not in VOID:
-            if tag in CLOSES_SELF and has_sibling(tag):
+            if tag not in INLINE and is_within("p"):
+                leave("p")
+            if tag in CLOSES_SELF and is_within(tag):
                 leave(tag)
             names = [w for x in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", x.lower()) if w] if attributes else []
             stack.append((tag, [tag, *names], (len(found), list(parts), path) if skipped else None))
@@ -274,7 +282,9 @@ def fit(pages: DataFrame, n_pages: int = 400, rounds: int = 8) -> BlockLabeller:
     """Train the labeller on about ``n_pages`` pages, which the driver reads."""
     known = pages.where("html IS NOT NULL")
     share = min(1.0, n_pages / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(1_000_000 * share)).select("html")
+    # Equal pages are told apart by their other columns, so that they aren't all chosen or all left out.
+    keys = [name for name, kind in known.dtypes if "map<" not in kind]
+    chosen = known.where(in_share(share, *keys)).select("html")
     sample = [blocks(row.html) for row in chosen.limit(2 * n_pages).collect()]
     sample = sorted(x for x in sample if x)
     labeller, draw, step = BlockLabeller(), np.random.default_rng(4), 0

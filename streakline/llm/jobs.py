@@ -12,7 +12,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streakline.llm import byte_bpe, html_text, language_id, licenses, near_duplicates, packing, quality_model, quality_rules, vector_search
+from streakline.llm import (
+    byte_bpe, html_text, importance, language_id, licenses, near_duplicates, packing, personal_data, quality_model, quality_rules,
+    repetition, vector_search,
+)
 from streakline.llm.sampling import held_out
 
 #: Closes every packed document; the tokenizer uses this id for no common text.
@@ -54,8 +57,7 @@ def license_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def byte_bpe_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     tokens = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_bpe.encode(read(spark, source_dir, "documents"), tokens)
-    return byte_bpe.decode(encoded, tokens).select(
+    return byte_bpe.encode(read(spark, source_dir, "documents"), tokens, decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -95,3 +97,37 @@ def quality_model_job(spark: SparkSession, source_dir: str, threshold: float = 0
 def quality_rules_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality statistics and the keep-or-reject verdict of every document."""
     return quality_rules.quality_verdicts(read(spark, source_dir, "documents"))
+
+
+def repetition_summary(docs: DataFrame) -> DataFrame:
+    """Number of repeated runs in each document, its most repeated one, and digests of all runs and of the text without repeats."""
+    found = repetition.find_repetition(docs)
+    run = found.schema["runs"].dataType.elementType
+    # Runs come by start and period, so of equally repeated ones the first stays.
+    more = lambda best, x: best.isNull() | (x["length"] * best["period"] > best["length"] * x["period"])
+    top = F.aggregate("runs", F.lit(None).cast(run), lambda best, x: F.when(more(best, x), x).otherwise(best))
+    line = lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n"))
+    return found.withColumn("top", top).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def personal_data_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: how many spans of each fixed kind, and where all spans lie."""
+    found = personal_data.find_personal_data(read(spark, source_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda x: x["kind"].isin(*personal_data.RULES))
+    return found.select("doc_id", *map(count, personal_data.RULES), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def importance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Likeness of every document to the benchmark texts, and the tenth of the documents drawn by it."""
+    return importance.resample(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))

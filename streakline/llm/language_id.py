@@ -66,9 +66,12 @@ def fit(labelled: DataFrame, texts_per_language: int = 500) -> LanguageModel:
     driver. Rows without a text or language are left out.
     """
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    sample = class_sample(known, "lang", texts_per_language).select("lang", "text").toArrow()
+    chosen, sizes = class_sample(known, "lang", texts_per_language)
+    sample = chosen.select("lang", "text").toArrow()
     texts, names = sample.column("text").combine_chunks(), np.array(sample.column("lang").to_pylist(), object)
     languages = sorted(set(names))
+    if lost := set(sizes) - set(languages):
+        raise ValueError(f"no text was sampled for {sorted(lost)}: their rows share too few ids")
     counts, scripts = np.full((_BINS, len(languages)), 0.05), np.zeros((len(_SCRIPTS), len(languages)))
     for k, language in enumerate(languages):
         own = pa.record_batch([texts.filter(pa.array(names == language))], ["text"])

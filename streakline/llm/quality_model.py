@@ -136,9 +136,8 @@ def fit(docs: DataFrame, labels: DataFrame, texts_per_class: int = 2500) -> Qual
     calibrated. Labels without a document, and null labels or texts, are left out.
     """
     known = labels.where("quality IN (0, 1)").select("doc_id", "quality")
-    shares = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
+    chosen, shares = class_sample(known, "quality", texts_per_class)
     sample = docs.where("text IS NOT NULL").select("doc_id", "text")
-    chosen = class_sample(known, "quality", texts_per_class)
     found = sample.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").toArrow().sort_by("doc_id")
     y = found.column("quality").to_numpy().astype(float)
     parts, n = [], 0

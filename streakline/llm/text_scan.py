@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 #: Text bytes handled at once; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -124,20 +124,50 @@ def gathered(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndar
     return flat[np.arange(total) + np.repeat(start - (ends - length), length)]
 
 
+def joined(data: np.ndarray, words: Spans) -> tuple[np.ndarray, np.ndarray]:
+    """The words end to end, each followed by one space, and the places where they begin."""
+    length = words.end - words.start + 1
+    ends = np.cumsum(length)
+    found = gathered(np.append(data, np.uint8(0)), words.start, length)
+    found[ends - 1] = 0x20
+    return found, ends - length
+
+
+def coded(data: np.ndarray, parts: Spans) -> pa.DictionaryArray:
+    """The byte ranges as binary values, equal ones with the same index."""
+    length = parts.end - parts.start
+    ends = np.concatenate([[0], np.cumsum(length)])
+    texts = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(gathered(data, parts.start, length))]
+    )
+    return texts.dictionary_encode()
+
+
+def binary_rows(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Column of binary values that lie end to end in ``data``."""
+    values = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+    )
+    return values.cast(pa.binary())
+
+
 class TokenCache:
     """Token ids of text chunks, kept in a worker process for chunks seen before.
 
     ``encode`` maps a list of new chunks (bytes) to their ids, each packed as
-    32-bit integers. At most ``2 * limit`` chunks are kept: those met since the
+    32-bit integers. About ``2 * limit`` bytes are kept: the chunks met since the
     cache last filled up, and those met in the round before.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], limit: int = 400_000):
-        self.encode, self.limit, self.known, self.older = encode, limit, {}, {}
+    #: Bytes that a chunk takes beside its text and its ids.
+    _ENTRY = 180
+
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], limit: int = 40 << 20):
+        self.encode, self.limit, self.size, self.known, self.older = encode, limit, 0, {}, {}
 
     def _look_up(self, keys: list[bytes]) -> list[bytes]:
-        if len(self.known) + len(keys) > self.limit:
-            self.known, self.older = {}, self.known
+        if self.size > self.limit:
+            self.known, self.older, self.size = {}, self.known, 0
         found = list(map(self.known.get, keys))
         if unknown := [i for i, ids in enumerate(found) if ids is None]:
             for i in unknown:
@@ -146,16 +176,12 @@ class TokenCache:
             for i, ids in zip(new, self.encode([keys[i] for i in new])):
                 found[i] = ids
             self.known.update((keys[i], found[i]) for i in unknown)
+            self.size += sum(len(keys[i]) + len(found[i]) + self._ENTRY for i in unknown)
         return found
 
     def ids(self, data: np.ndarray, chunks: Spans, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all chunks in order, and the n_rows + 1 offsets of the rows' ids."""
-        length = chunks.end - chunks.start
-        ends = np.concatenate([[0], np.cumsum(length)])
-        texts = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(gathered(data, chunks.start, length))]
-        )
-        distinct = texts.dictionary_encode()
+        distinct = coded(data, chunks)
         code, found = distinct.indices.to_numpy(), self._look_up(distinct.dictionary.to_pylist())
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         flat = np.frombuffer(b"".join(found), np.uint32)

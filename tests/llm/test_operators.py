@@ -17,6 +17,7 @@ from streakline.llm import (
     byte_bpe, html_text, language_id, licenses, near_duplicates, packing, quality_model, quality_rules, token_counts, vector_search,
 )
 from streakline.llm.components import connected_components
+from streakline.llm.sampling import class_sample, in_share
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -41,9 +42,9 @@ def vocabulary():
 
 def test_byte_bpe_round_trip(docs, vocabulary):
     public = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks={t: i for i, t in enumerate(vocabulary)}, special_tokens={})
-    found = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary).collect()
-    got = sorted((r.doc_id or 0, np.frombuffer(r.ids, "<u4").tolist(), bytes(r.decoded).decode()) for r in found)
-    assert got == sorted((i or 0, public.encode_ordinary(t or ""), t or "") for i, t in ROWS)
+    for found in (byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary), byte_bpe.encode(docs, vocabulary, decoded=True)):
+        got = sorted((r.doc_id or 0, np.frombuffer(r.ids, "<u4").tolist(), bytes(r.decoded).decode()) for r in found.collect())
+        assert got == sorted((i or 0, public.encode_ordinary(t or ""), t or "") for i, t in ROWS)
 
 
 def test_packing_keeps_every_id_once(docs):
@@ -220,3 +221,25 @@ def test_counts_after_edits(docs, vocabulary):
         new = text[:3] + "new words " + text[7:] + " end"
         want.append((doc_id or 0, len(bpe.encode_text(text)), len(bpe.encode_text(new)), len(new)))
     assert sorted((r.doc_id or 0, *tuple(r)[1:4]) for r in found) == sorted(want)
+
+
+def test_unclosed_elements_end_at_the_next_one():
+    paths = lambda html: [(x.text, [name for name in x.path if name not in ("html", "body")]) for x in html_text.blocks(html)]
+    deep = "<div><b><i><u><s><em><a><span><q>"
+    assert paths(f"<ul><li>{deep}one<li>two<ul><li>three</ul><li>four</ul>") == [
+        ("one", ["ul", "li", "div", "b", "i", "u", "s", "em", "a", "span", "q"]),
+        ("two", ["ul", "li"]), ("three", ["ul", "li", "ul", "li"]), ("four", ["ul", "li"]),
+    ]
+    assert paths("<p>one<p>two<div class=comments><p>three</div><p>four") == [
+        ("one", ["p"]), ("two", ["p"]), ("three", ["div", "comments", "p"]), ("four", ["p"]),
+    ]
+
+
+def test_tiny_samples_hold_rows_of_each_class(spark):
+    """Shares under a millionth still choose rows, about as many as asked for."""
+    rows = spark.range(4_000_000)
+    assert 5 <= rows.where(in_share(2e-5 / 4, "id")).count() <= 45
+    labelled = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(4000)], "doc_id long, lang string")
+    chosen, sizes = class_sample(labelled, "lang", 50)
+    found = {r.lang: r["count"] for r in chosen.groupBy("lang").count().collect()}
+    assert sizes == {"a": 2000, "b": 2000} and all(25 <= found[x] <= 80 for x in "ab")
