@@ -56,8 +56,11 @@ def transaction_rows(ledger: DataFrame, line_stats: DataFrame, cfg: FeatureConfi
     )
 
 
-def daily_rollup(txn_rows: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per (customer_id, day) with additive partials of every feature."""
+def day_sums(txn_rows: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per (customer_id, day) whose columns can be added up further.
+
+    All are sums or counts, except the day's first and last second.
+    """
     w = F.col("weight")
     pts = F.col("points")
     hour = F.hour("ts")
@@ -74,11 +77,30 @@ def daily_rollup(txn_rows: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> Da
         F.sum(F.when(pts > 0, pts * w).otherwise(0)).alias("points_earned"),
         F.sum(F.when(pts < 0, pts * w).otherwise(0)).alias("points_spent"),
         *[F.sum(c).alias(c) for c in line_count_columns(cfg.product_names)],
-        ((F.max(secs) - F.min(secs)) / 60.0 + 1.0).alias("engaged_minutes"),
+        F.min(secs).alias("first_second"),
+        F.max(secs).alias("last_second"),
     ]
     return txn_rows.groupBy("customer_id", "day").agg(*aggs)
 
 
+def merge_day_sums(sums: DataFrame) -> DataFrame:
+    """One row per (customer_id, day) from the sums of different deliveries."""
+    how = {"first_second": F.min, "last_second": F.max}
+    added = [c for c in sums.columns if c not in ("customer_id", "day")]
+    return sums.groupBy("customer_id", "day").agg(*[how.get(c, F.sum)(c).alias(c) for c in added])
+
+
+def with_minutes(sums: DataFrame) -> DataFrame:
+    """Engaged minutes in place of the day's first and last second."""
+    minutes = (F.col("last_second") - F.col("first_second")) / 60.0 + 1.0
+    return sums.withColumn("engaged_minutes", minutes).drop("first_second", "last_second")
+
+
+def daily_rollup(txn_rows: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per (customer_id, day) with additive partials of every feature."""
+    return with_minutes(day_sums(txn_rows, cfg))
+
+
 def with_gaps(daily: DataFrame) -> DataFrame:
     """Adds the previous and next active days and the gap from the previous.
 

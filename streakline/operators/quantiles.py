@@ -31,7 +31,15 @@ from streakline.functions.sizing import broadcast_if_small
 SKETCH_ACCURACY = 100_000
 
 
-def _resolve(long: DataFrame, keys: list[str], brackets: DataFrame, probs: Sequence[float]) -> DataFrame:
+def _position(p: float, nearest: bool) -> Column:
+    """Place of a quantile among n sorted values, counted from 0."""
+    if nearest:
+        # Rounded, so that 0.7 * 30 isn't a little more than 21.
+        return F.greatest(F.ceil(F.round(F.lit(p) * F.col("n"), 6)) - 1, F.lit(0)).cast("double")
+    return F.lit(p) * (F.col("n") - 1)
+
+
+def _resolve(long: DataFrame, keys: list[str], brackets: DataFrame, probs: Sequence[float], nearest: bool) -> DataFrame:
     """Exact values at the bracketed positions; ``brackets`` has keys, n, lo_i, hi_i."""
     v = F.col("value")
     joined = long.join(broadcast_if_small(brackets), keys)
@@ -58,8 +66,8 @@ def _resolve(long: DataFrame, keys: list[str], brackets: DataFrame, probs: Seque
                 *[
                     F.struct(
                         F.lit(i).alias("q"),
-                        F.floor(F.lit(p) * (F.col("n") - 1)).cast("long").alias("k"),
-                        (F.lit(p) * (F.col("n") - 1) - F.floor(F.lit(p) * (F.col("n") - 1))).alias("frac"),
+                        F.floor(_position(p, nearest)).cast("long").alias("k"),
+                        (_position(p, nearest) - F.floor(_position(p, nearest))).alias("frac"),
                     )
                     for i, p in enumerate(probs)
                 ]
@@ -97,9 +105,13 @@ def exact_quantiles(
     probs: Sequence[float],
     accuracy: int = SKETCH_ACCURACY,
     extra: Sequence[Column] = (),
+    nearest: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Exact interpolated quantiles of ``value`` per group of ``keys``.
 
+    With ``nearest``, a quantile is instead the smallest value that at least that
+    share of the values doesn't exceed.
+
     ``long`` holds ``keys`` and a non-NULL double ``value``.  Returns
     (quantiles, group_stats): quantiles has keys, q (index into ``probs``)
     and quantile; group_stats has keys, n and the ``extra`` aggregates,
@@ -112,12 +124,12 @@ def exact_quantiles(
     # form is kept (memory, spilling to disk) only for this call.
     long = long.persist()
     try:
-        return _exact_quantiles(spark, long, keys, probs, accuracy, extra)
+        return _exact_quantiles(spark, long, keys, probs, accuracy, extra, nearest)
     finally:
         long.unpersist()
 
 
-def _exact_quantiles(spark, long, keys, probs, accuracy, extra):
+def _exact_quantiles(spark, long, keys, probs, accuracy, extra, nearest):
     margin = 3.0 / accuracy
     probes = []
     for p in probs:
@@ -150,7 +162,7 @@ def _exact_quantiles(spark, long, keys, probs, accuracy, extra):
             out.append((*[r[k] for k in keys], r["n"], *bounds))
         return spark.createDataFrame(out, bracket_schema)
 
-    first = _resolve(long, keys, brackets(groups, False), probs).collect()
+    first = _resolve(long, keys, brackets(groups, False), probs, nearest).collect()
     good = [r for r in first if r["quantile"] is not None]
     bad_keys = {tuple(r[k] for k in keys) for r in first if r["quantile"] is None}
     seen = {(tuple(r[k] for k in keys), r["q"]) for r in first}
@@ -160,7 +172,7 @@ def _exact_quantiles(spark, long, keys, probs, accuracy, extra):
             bad_keys.add(key)
     if bad_keys:
         retry = [g for g in groups if tuple(g[k] for k in keys) in bad_keys]
-        redone = _resolve(long, keys, brackets(retry, True), probs).collect()
+        redone = _resolve(long, keys, brackets(retry, True), probs, nearest).collect()
         good = [r for r in good if tuple(r[k] for k in keys) not in bad_keys] + redone
     result = spark.createDataFrame(good, f"{key_types}, q int, quantile double")
     return result, stats

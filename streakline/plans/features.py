@@ -21,6 +21,7 @@ from streakline.functions.columns import as_date
 from streakline.operators import daily as daily_ops
 from streakline.operators import snapshot as snap
 from streakline.operators.enrich import enrich_ledger, lines_per_txn
+from streakline.plans.workspace import require_checkpoint_dir
 from streakline.sources.ledger import clean_ledger, read_sources
 from streakline.sources.spine import spine_frame
 
@@ -61,12 +62,16 @@ def build_daily(
     sources: LedgerSources, cfg: FeatureConfig = DEFAULT_CONFIG, before: dt.date | None = None
 ) -> DataFrame:
     """The customer-day rollup with gaps, over history before ``before``."""
-    ledger = clean_ledger(ledger_before(sources.transactions, before))
-    stats = lines_per_txn(sources.lines, sources.catalog, cfg.product_names)
-    rows = daily_ops.transaction_rows(ledger, stats, cfg)
+    rows = transaction_rows(sources, ledger_before(sources.transactions, before), cfg)
     return daily_ops.with_gaps(daily_ops.daily_rollup(rows, cfg))
 
 
+def transaction_rows(sources: LedgerSources, transactions: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The given transactions without copies, each with the counts of its product lines."""
+    stats = lines_per_txn(sources.lines, sources.catalog, cfg.product_names)
+    return daily_ops.transaction_rows(clean_ledger(transactions), stats, cfg)
+
+
 def calendar_days(transactions: DataFrame, dates: Sequence[dt.date], panel_days: int) -> DataFrame:
     """Distinct days with any ledger transaction in the panel ranges of ``dates``.
 
@@ -92,6 +97,7 @@ def history(
     cfg: FeatureConfig = DEFAULT_CONFIG,
     daily: DataFrame | None = None,
     method: str = "auto",
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Per (as_of, customer_id) partials, with the momentum panel attached.
 
@@ -99,12 +105,18 @@ def history(
     windowed pass per customer (``method="window"``); ``method="spine"``
     pairs each daily row with every later date instead, which costs
     active days × dates per customer and is kept for cross-checking.
+    The windowed pass reads the rollup twice, so one that isn't given is
+    checkpointed first.  ``days`` are the calendar days with any activity, if
+    they aren't to be read from the transactions.
     """
     dates = _dates(as_of)
     if not dates:
         raise ValueError("at least one snapshot date is required")
     if daily is None:
         daily = build_daily(sources, cfg, before=max(dates))
+        if (len(dates) > 1 and method != "spine") or method == "window":
+            require_checkpoint_dir(sources.spark)
+            daily = daily.checkpoint()
     spine = spine_frame(sources.spark, dates)
     if len(dates) == 1 and method != "window":
         hist = snap.customer_history(snap.daily_before(daily, spine, dates[0]), cfg)
@@ -112,7 +124,8 @@ def history(
         hist = snap.customer_history(snap.daily_before(daily, spine), cfg)
     else:
         hist = snap.customer_history_by_window(daily, dates, cfg)
-    days = calendar_days(sources.transactions, dates, cfg.panel_days)
+    if days is None:
+        days = calendar_days(sources.transactions, dates, cfg.panel_days)
     calendar = snap.panel_calendar(days, spine, cfg)
     return snap.with_panel(hist, calendar)
 
@@ -123,9 +136,10 @@ def feature_snapshot(
     cfg: FeatureConfig = DEFAULT_CONFIG,
     daily: DataFrame | None = None,
     method: str = "auto",
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """as_of, customer_id and the 51 features for every customer with history."""
-    return snap.snapshot_columns(history(sources, as_of, cfg, daily, method), cfg)
+    return snap.snapshot_columns(history(sources, as_of, cfg, daily, method, days), cfg)
 
 
 def _family(sources, as_of, cols, cfg=DEFAULT_CONFIG) -> DataFrame:
