@@ -11,6 +11,7 @@ that write tables keep them under ``workspace(spark, source_dir)``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +19,16 @@ from pyspark.sql import functions as F
 from streakline.config import FeatureConfig
 from streakline.operators.snapshot import KEYS, feature_names
 from streakline.plans import features as fx
-from streakline.operators import diagnostics, labels, metrics, sampling
-from streakline.plans import models, training_runs
+from streakline.operators import diagnostics, drift, labels, metrics, retention, sampling
+from streakline.plans import catalog_refresh, evaluation, incremental, models, summaries, training_runs
 from streakline.plans import store as store_ops
 from streakline.plans import training_data as td
-from streakline.plans.workspace import ensure_checkpoint_dir, table_path
-from streakline.sources.ledger import TRANSACTIONS, load_clean_ledger, read_sources
+from streakline.plans.workspace import ensure_checkpoint_dir, table_path, workspace
+from streakline.sources import catalog
+from streakline.sources.ledger import CATALOG, LINES, TRANSACTIONS, load_clean_ledger, read_sources
 from streakline.streaming import ledger_stream
 from streakline.sources.spine import snapshot_date_list
-from streakline.sources.store import SchemaConflict, read_table, replace_partitions
+from streakline.sources.store import SchemaConflict, read_table, replace_partitions, replace_table
 from streakline.sources.validation import validate_sources
 
 # The standing snapshot date of single-date jobs.
@@ -218,18 +220,35 @@ def backfill_feature_store_job(spark, source_dir):
 
 def backfill_monthly_feature_store_job(spark, source_dir):
     """First-of-month snapshots into the store used for training."""
-    dates = snapshot_date_list(MONTHLY_START, MONTHLY_STOP, monthly=True)
-    path = table_path(spark, source_dir, "feature_store")
-    return store_ops.backfill_store(_sources(spark, source_dir), path, dates)
+    return _build_monthly(spark, source_dir, monthly_dates())
+
+
+def monthly_dates() -> list[dt.date]:
+    return snapshot_date_list(MONTHLY_START, MONTHLY_STOP, monthly=True)
+
+
+def _build_monthly(spark, source_dir, dates) -> DataFrame:
+    """Write these dates into the monthly store, and note up to which delivery the store is complete."""
+    sources = _sources(spark, source_dir)
+    newest = sources.transactions.agg(F.max("ingested_at").alias("delivered"))
+    newest = spark.createDataFrame(newest.collect(), newest.schema)
+    rows = store_ops.backfill_store(sources, table_path(spark, source_dir, "feature_store"), dates)
+    replace_table(newest, table_path(spark, source_dir, "feature_store_delivery"))
+    return rows
 
 
 def monthly_store(spark, source_dir) -> str:
-    """Path of the monthly store, after the dates that it lacks have been built."""
-    path = table_path(spark, source_dir, "feature_store")
-    dates = snapshot_date_list(MONTHLY_START, MONTHLY_STOP, monthly=True)
+    """Path of the monthly store, after its missing dates and those with newly delivered history have been built."""
+    path, dates = table_path(spark, source_dir, "feature_store"), monthly_dates()
+    noted = read_table(spark, table_path(spark, source_dir, "feature_store_delivery"))
+    built = noted.first().delivered if noted is not None else None
+    if built is None:
+        _build_monthly(spark, source_dir, dates)
+        return path
     present = {r.as_of for r in store_ops.read_store(spark, path, dates).select("as_of").distinct().collect()}
-    if missing := [d for d in dates if d not in present]:
-        store_ops.backfill_store(_sources(spark, source_dir), path, missing)
+    stale = store_ops.stale_snapshot_dates(_sources(spark, source_dir).transactions, dates, built)
+    if wanted := {d for d in dates if d not in present} | {r.as_of for r in stale.collect()}:
+        _build_monthly(spark, source_dir, sorted(wanted))
     return path
 
 
@@ -276,10 +295,12 @@ FEATURES = feature_names()
 
 def _training(spark, source_dir, label_window: str = "after"):
     """The training rows of the monthly store, computed rather than re-read,
-    so jobs that only consume them never rewrite the shared table."""
-    return td.labelled_rows(
-        spark, monthly_store(spark, source_dir), _sources(spark, source_dir).transactions, label_window
-    )
+    so jobs that only consume them never rewrite the shared table.
+
+    They are stored, since splits, profiles and metrics each read them several times.
+    """
+    transactions = _sources(spark, source_dir).transactions
+    return td.labelled_rows(spark, monthly_store(spark, source_dir), transactions, label_window).checkpoint()
 
 
 def _build_training(spark, source_dir, label_window: str):
@@ -514,6 +535,73 @@ def ledger_to_scores_job(spark, source_dir):
     return score_latest_snapshot_job(spark, source_dir)
 
 
+# --- retention, drift and model evaluation -----------------------------------------
+
+
+def cohort_retention_job(spark, source_dir):
+    """Share of each month's new customers that is active in every later month."""
+    return retention.cohort_retention(_sources(spark, source_dir).transactions)
+
+
+def gap_survival_job(spark, source_dir, as_of: dt.date = DEFAULT_AS_OF):
+    """How likely a customer is still away after each number of days, open absences included."""
+    return retention.gap_survival(fx.activity_gaps(_sources(spark, source_dir)), as_of)
+
+
+def feature_drift_job(spark, source_dir):
+    """Distance of each feature's newest values from those that models are trained on."""
+    path = monthly_store(spark, source_dir)
+    trained = labels.eligible_rows(store_ops.read_store(spark, path), td.LABEL_CUTOFF, td.MAX_RECENCY)
+    newest = store_ops.latest_snapshot(spark, path).where(F.col("recency_days") <= td.MAX_RECENCY)
+    return drift.population_stability(trained, newest, FEATURES)
+
+
+def walk_forward_backtest_job(spark, source_dir):
+    """The forest and the recency baseline on every labelled month, each fitted on what was known by then."""
+    return evaluation.walk_forward(_training(spark, source_dir, "within"), FEATURES, td.HORIZON)
+
+
+def permutation_importance_job(spark, source_dir):
+    """What the production model loses on the out-of-time rows without each feature's information."""
+    rows = sampling.out_of_time_split(_training(spark, source_dir)).where(F.col("split") == "out_of_time")
+    return evaluation.permutation_importance(production_model(spark, source_dir), rows)
+
+
+def churn_lift_job(spark, source_dir):
+    """Share of the leaving out-of-time customers among the riskiest tenth, two tenths and so on."""
+    return evaluation.churn_lift(train_random_forest_job(spark, source_dir).where(F.col("split") == "out_of_time"))
+
+
+def feature_quantiles_by_range_job(spark, source_dir):
+    """Approximate quartiles of every feature for each range of store dates, from stored sketches."""
+    path = table_path(spark, source_dir, "feature_sketches")
+    store = store_ops.read_store(spark, monthly_store(spark, source_dir))
+    summaries.summarise_dates(store, FEATURES, path, monthly_dates())
+    return summaries.quartiles_by_range(summaries.stored_summaries(spark, path))
+
+
+def incremental_feature_refresh_job(spark, source_dir):
+    """Monthly snapshots as they were known on each date, from new deliveries and stored daily sums."""
+    paths = [table_path(spark, source_dir, name) for name in ("delivered_day_sums", "feature_store_incremental")]
+    return incremental.refresh(_sources(spark, source_dir), *paths, monthly_dates())
+
+
+def catalog_churn_refresh_job(spark, source_dir, start: dt.date = MONTHLY_START, stop: dt.date = MONTHLY_STOP):
+    """Features, labels and scores on named tables, in a catalog schema of their own for each source folder.
+
+    A schema that isn't there yet gets a new folder, since a session's own catalog forgets its tables.
+    """
+    base = workspace(spark, source_dir)
+    schema = "streakline_" + base.rsplit("-", 1)[-1]
+    if not spark.catalog.databaseExists(schema):
+        spark.sql(f"CREATE DATABASE {schema} LOCATION '{base}/catalog/{uuid.uuid4().hex}'")
+    names = catalog_refresh.TableNames()
+    names = catalog_refresh.TableNames(**{key: f"{schema}.{name}" for key, name in vars(names).items()})
+    catalog.register_sources(spark, source_dir, {TRANSACTIONS: names.transactions, LINES: names.lines, CATALOG: names.products})
+    _sources(spark, source_dir)  # several dates need the checkpoint folder
+    return catalog_refresh.refresh(spark, names, production_model(spark, source_dir), start, stop)
+
+
 # --- streaming ---------------------------------------------------------------------
 
 # Snapshot dates the streaming feature store keeps current: every day of the ledger.

@@ -106,6 +106,12 @@ def _clear_partitions(spark: SparkSession, path: str, column: str, dates: Sequen
 MAX_ROWS_PER_FILE = 2_000_000
 
 
+def refusing_others(df: DataFrame, dates: Sequence[dt.date], column: str) -> DataFrame:
+    """The same rows; one of a date that isn't listed fails the job that reads them."""
+    outside = F.concat(F.lit(f"row outside the listed {column} dates: "), F.col(column).cast("string"))
+    return df.withColumn(column, F.when(F.col(column).isin(list(dates)), F.col(column)).otherwise(F.raise_error(outside).cast("date")))
+
+
 def replace_partitions(
     df: DataFrame,
     path: str,
@@ -135,16 +141,8 @@ def replace_partitions(
         empty = [d for d in listed if d not in present]
     else:
         empty = sorted(set(empty_dates) & set(listed))
-    guarded = df.withColumn(
-        column,
-        F.when(F.col(column).isin(listed), F.col(column)).otherwise(
-            F.raise_error(F.concat(F.lit(f"row outside the listed {column} dates: "), F.col(column).cast("string"))).cast(
-                "date"
-            )
-        ),
-    )
     (
-        guarded.hint("rebalance", column)
+        refusing_others(df, listed, column).hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
