@@ -501,6 +501,12 @@ def score_latest_snapshot_job(spark, source_dir):
     return training_runs.score_and_store(model, latest, table_path(spark, source_dir, "scores"), dates)
 
 
+def newly_at_risk_customers_job(spark, source_dir):
+    """Customers to win back: expected to stay a month ago, and to leave now."""
+    store = store_ops.read_store(spark, monthly_store(spark, source_dir))
+    return training_runs.newly_at_risk(production_model(spark, source_dir), store, table_path(spark, source_dir, "scores"))
+
+
 def customer_score_history_job(spark, source_dir):
     """Stored scores of one customer: the first id, in sort order, of the newest scored date."""
     path = table_path(spark, source_dir, "scores")

@@ -57,6 +57,32 @@ def model_versions(events: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def production_challengers(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every model's best finished run on out-of-time data beside its production version.
+
+    Of equally good runs the latest counts, then the one with the smallest id. A run that
+    was never registered can be the best one too.
+    """
+    auc = F.nanvl("auc_out_of_time", F.lit(None))
+    age = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    measured = history.select("model_id", "run_id", "status", auc.alias("auc"), age.alias("age"))
+    best = (
+        measured.where("status = 'finished' AND auc IS NOT NULL")
+        .groupBy("model_id")
+        .agg(F.min_by(F.struct("run_id", "auc"), F.struct(-F.col("auc"), "age", "run_id")).alias("best"))
+    )
+    production = versions.where("is_production").select("model_id", "version", "run_id")
+    production = production.join(measured.select("run_id", "auc"), "run_id", "left")
+    return best.join(production, "model_id", "left").select(
+        "model_id",
+        F.col("best.run_id").alias("best_run_id"),
+        F.col("best.auc").alias("best_auc"),
+        F.col("version").alias("production_version"),
+        F.col("auc").alias("production_auc"),
+        (F.col("best.auc") - F.col("auc")).alias("gain"),
+    )
+
+
 def run_metrics_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """All logged training runs, to compare them over time."""
     runs, metrics = (spark.read.parquet(f"{source_dir}/{t}.parquet") for t in ("model_runs", "run_metrics"))
@@ -67,3 +93,8 @@ def model_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """All versions in the model registry."""
     events, runs = (spark.read.parquet(f"{source_dir}/{t}.parquet") for t in ("registry_events", "model_runs"))
     return model_versions(events, runs)
+
+
+def production_challengers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each model would gain if its best run replaced the production version."""
+    return production_challengers(run_metrics_history_job(spark, source_dir), model_versions_job(spark, source_dir))

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from streakline.plans import jobs, models, run_history, store
+from pyspark.sql import functions as F
+
+from streakline.operators.snapshot import feature_names
+from streakline.plans import features, jobs, models, run_history, store, training_runs
 from streakline.plans.features import LedgerSources
 from streakline.streaming import ledger_stream
+from tests.conftest import rows_of
 
 
 def test_stream_reads_a_file_and_a_folder_alike(spark, sf001, scratch_dir):
@@ -57,3 +61,49 @@ def test_run_history_and_versions(spark):
     )
     versions = {(r.model_id, r.version): (r.kind, r.is_production) for r in run_history.model_versions(events, runs).collect()}
     assert versions == {(1, 1): ("random_forest", True), (1, 2): (None, False), (2, 1): (None, False)}
+
+
+def test_best_runs_beside_production(spark):
+    at, nan = [dt.datetime(2025, 1, d) for d in (1, 2, 3)], float("nan")
+    history = spark.createDataFrame(
+        [(1, "a", "finished", at[0], 0.8), (1, "c", "finished", at[1], 0.8), (1, "b", "finished", at[1], 0.8), (1, "d", "failed", at[2], 0.9),
+         (1, "e", "finished", at[2], nan), (2, "f", "finished", at[0], 0.6), (3, "g", "running", at[0], 0.5), (4, "h", "finished", at[0], 0.7)],
+        "model_id long, run_id string, status string, started_at timestamp_ntz, auc_out_of_time double",
+    )
+    versions = spark.createDataFrame(
+        [(1, 1, "a", False), (1, 2, "d", True), (2, 1, "f", True), (4, 3, "gone", True)], "model_id long, version int, run_id string, is_production boolean"
+    )
+    found = [tuple(r) for r in run_history.production_challengers(history, versions).orderBy("model_id").collect()]
+    assert found == [(1, "b", 0.8, 2, 0.9, 0.8 - 0.9), (2, "f", 0.6, 1, 0.6, 0.0), (4, "h", 0.7, 3, None, None)]
+
+
+def test_newly_at_risk_customers(spark, scratch_dir):
+    """A made-up store whose customers leave once recency_days reaches 28."""
+    names, dates = feature_names(), [dt.date(2025, m, 1) for m in (1, 2, 3)]
+    kinds = "as_of date, customer_id string, is_active int, " + ", ".join(f"{f} {'int' if f == 'recency_days' else 'double'}" for f in names)
+    row = lambda date, customer, recency: (date, customer, int(recency < 28), *(recency if f == "recency_days" else 0.0 for f in names))
+    model = models.fit_chain(spark.createDataFrame([row(dates[0], str(i), i % 56) for i in range(300)], kinds), names, {}, models.forest(20, 1))
+    recency = {"stays": (1, 2, 3), "leaves": (1, 2, 50), "left": (1, 50, 55), "returns": (50, 50, 1), "new": (None, None, 50), "gone": (1, 1, None)}
+    rows = [row(date, customer, days[i]) for customer, days in recency.items() for i, date in enumerate(dates) if days[i] is not None]
+    store_rows = spark.createDataFrame(rows, kinds)
+    found = training_runs.newly_at_risk(model, store_rows, f"{scratch_dir}/scores").collect()
+    assert [(r.as_of, r.customer_id, r.recency_days) for r in found] == [(dates[2], "leaves", 50)] and found[0].p_churn_before < 0.5 <= found[0].p_churn
+    assert {r.as_of for r in spark.read.parquet(f"{scratch_dir}/scores").collect()} == set(dates[1:])
+    assert training_runs.newly_at_risk(model, store_rows.where(F.col("as_of") == dates[0]), f"{scratch_dir}/one").count() == 0
+
+
+def test_late_deliveries_reach_the_monthly_store(spark, sf001, scratch_dir):
+    """A store built before the newest rows arrived gets the dates whose history they change."""
+    spark.conf.set("streakline.workspace", f"{scratch_dir}/late")
+    folder = f"{scratch_dir}/source"
+    for table in ("point_txn_products", "point_products"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    txns = spark.read.parquet(f"{sf001}/point_txns.parquet")
+    early = F.col("ingested_at") < F.lit("2025-04-15").cast("timestamp_ntz")
+    txns.where(early).write.parquet(f"{folder}/point_txns.parquet")
+    jobs.monthly_store(spark, folder)
+    txns.where(~early).write.mode("append").parquet(f"{folder}/point_txns.parquet")
+    columns = ["as_of", "customer_id", "txn_count", "points_net"]
+    kept = rows_of(store.read_store(spark, jobs.monthly_store(spark, folder)).select(columns))
+    wanted = features.feature_snapshot(LedgerSources.read(spark, folder), jobs.monthly_dates()).select(columns)
+    assert kept == rows_of(wanted)
