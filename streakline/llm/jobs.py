@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streakline.llm import (
     byte_bpe, html_text, importance, language_id, licenses, near_duplicates, packing, personal_data, quality_model, quality_rules,
     repetition, vector_search,
-)
+)
 from streakline.llm.sampling import held_out
 
 #: Closes every packed document; the tokenizer uses this id for no common text.

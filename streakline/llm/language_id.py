@@ -24,7 +24,7 @@ SCRIPT_STARTS = {
     0x600: "arabic", 0x780: "other", 0x900: "indic", 0xE00: "thai", 0xE80: "other", 0x10A0: "georgian",
     0x1100: "hangul", 0x1200: "ethiopic", 0x1380: "other", 0x1E00: "latin", 0x1F00: "greek", 0x2000: "other",
     0x3040: "kana", 0x3100: "other", 0x3400: "han", 0xA000: "other", 0xAC00: "hangul", 0xD7B0: "other",
-}
+}
 _STARTS = np.array(list(SCRIPT_STARTS))
 _SCRIPTS = sorted(set(SCRIPT_STARTS.values()))
 _SCRIPT_OF = np.array([_SCRIPTS.index(x) for x in SCRIPT_STARTS.values()])

@@ -89,7 +89,7 @@ def _running(values: Column, block: int = 128) -> Column:
         place = lambda i: F.floor(i / block).cast("int")
         return _let(before, lambda before: F.transform(
             values, lambda _, i: F.get(before, place(i)) + _sum(F.slice(values, place(i) * block + 1, i % block + 1))
-        ))
+        ))
 
     return _let(values, with_blocks)
 

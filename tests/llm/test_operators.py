@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from streakline.llm import (
     byte_bpe, html_text, language_id, licenses, near_duplicates, packing, quality_model, quality_rules, token_counts, vector_search,
-)
+)
 from streakline.llm.components import connected_components
 from streakline.llm.sampling import class_sample, in_share
 
@@ -229,10 +229,10 @@ def test_unclosed_elements_end_at_the_next_one():
     assert paths(f"<ul><li>{deep}one<li>two<ul><li>three</ul><li>four</ul>") == [
         ("one", ["ul", "li", "div", "b", "i", "u", "s", "em", "a", "span", "q"]),
         ("two", ["ul", "li"]), ("three", ["ul", "li", "ul", "li"]), ("four", ["ul", "li"]),
-    ]
+    ]
     assert paths("<p>one<p>two<div class=comments><p>three</div><p>four") == [
         ("one", ["p"]), ("two", ["p"]), ("three", ["div", "comments", "p"]), ("four", ["p"]),
-    ]
+    ]
 
 
 def test_tiny_samples_hold_rows_of_each_class(spark):
