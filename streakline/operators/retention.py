@@ -66,7 +66,7 @@ def gap_survival(gaps: DataFrame, as_of: dt.date) -> DataFrame:
     still_away = (
         before.groupBy("customer_id").agg(lasted.alias("gap_days"))
         .groupBy("gap_days").agg(F.count(F.lit(1)).alias("away"))
-    )
+    )
     lengths = closed.join(still_away, "gap_days", "full").fillna(0, ["returns", "away"])
     longest_first = Window.orderBy(F.desc("gap_days"))
     at_risk = lengths.withColumn("at_risk", F.sum(F.col("returns") + F.col("away")).over(longest_first)).where("returns > 0")

@@ -18,13 +18,13 @@ def test_cohorts_have_every_month_up_to_the_newest(spark):
     rows = [
         ("a", "2024-11-30 23:59:59"), ("a", "2024-11-30 23:59:59"), ("a", "2025-02-01 00:00:00"), ("b", "2024-11-01 00:00:00"),
         ("c", "2025-01-05 10:00:00"), ("c", "2025-01-06 10:00:00"), (None, "2025-06-01 10:00:00"), (None, "2024-01-01 10:00:00"),
-    ]
+    ]
     found = sorted(tuple(r) for r in retention.cohort_retention(_transactions(spark, rows)).collect())
     november, january = dt.date(2024, 11, 1), dt.date(2025, 1, 1)
     assert found == [
         (november, 0, 2, 2, 1.0), (november, 1, 2, 0, 0.0), (november, 2, 2, 0, 0.0), (november, 3, 2, 1, 0.5),
         (january, 0, 1, 1, 1.0), (january, 1, 1, 0, 0.0),
-    ]
+    ]
     assert retention.cohort_retention(_transactions(spark, rows[6:])).count() == 0
 
 
