@@ -620,8 +620,9 @@ def _stream_paths(spark, source_dir) -> dict[str, str]:
     return {
         "ledger": f"{base}/ledger",
         "ledger_checkpoint": f"{base}/checkpoints/ledger",
-        "daily_changes": f"{base}/daily_changes",
+        "daily": f"{base}/daily_activity",
         "daily_checkpoint": f"{base}/checkpoints/daily",
+        "sums": f"{base}/day_sums",
         "store": f"{base}/feature_store",
         "store_progress": f"{base}/feature_store_progress",
         "store_checkpoint": f"{base}/checkpoints/feature_store",
@@ -638,15 +639,15 @@ def _run_ledger_stream(spark, source_dir) -> dict[str, str]:
 def stream_ledger_dedup_job(spark, source_dir):
     """Stream the transaction feed into the deduplicated ledger table."""
     paths = _run_ledger_stream(spark, source_dir)
-    return spark.read.parquet(paths["ledger"])
+    return ledger_stream.read_ledger(spark, paths["ledger"])
 
 
 def stream_daily_activity_job(spark, source_dir):
     """Keep the per customer-day rollup current from the ledger stream."""
     paths = _run_ledger_stream(spark, source_dir)
     ledger = ledger_stream.read_ledger_stream(spark, paths["ledger"])
-    ledger_stream.start_daily_activity(ledger, paths["daily_changes"], paths["daily_checkpoint"]).awaitTermination()
-    return ledger_stream.current_daily_activity(spark, paths["daily_changes"])
+    ledger_stream.start_daily_activity(ledger, paths["ledger"], paths["daily"], paths["daily_checkpoint"]).awaitTermination()
+    return ledger_stream.current_daily_activity(spark, paths["daily"])
 
 
 def stream_feature_store_job(spark, source_dir):
@@ -660,6 +661,7 @@ def stream_feature_store_job(spark, source_dir):
         paths["ledger"],
         sources.lines,
         sources.catalog,
+        paths["sums"],
         paths["store"],
         paths["store_progress"],
         paths["store_checkpoint"],

@@ -45,12 +45,17 @@ def backfill_store(
     dates: Sequence[dt.date],
     cfg: FeatureConfig = DEFAULT_CONFIG,
     chunk_days: int = DEFAULT_CHUNK_DAYS,
+    daily: DataFrame | None = None,
 ) -> DataFrame:
-    """Write the feature snapshot of every listed date; return those rows."""
+    """Write the feature snapshot of every listed date; return those rows.
+
+    ``daily`` is the customer-day rollup, if it isn't to be made from the sources.
+    """
     listed = sorted(set(dates))
     if not listed:
         return read_store(sources.spark, store_path, [], cfg)
-    daily = fx.build_daily(sources, cfg, before=max(listed))
+    if daily is None:
+        daily = fx.build_daily(sources, cfg, before=max(listed))
     chunks = [listed[i : i + chunk_days] for i in range(0, len(listed), chunk_days)]
     if len(listed) > 1:
         require_checkpoint_dir(sources.spark)
