@@ -1,10 +1,12 @@
 """Exact search for the vectors with the largest inner products.
 
 Both sides are rotated so that the first coordinates hold most of the vectors'
-weight. Candidates are read by falling length, in blocks. For each query the
-product of the first coordinates, plus the product of the lengths of the rest,
-bounds the full product (Cauchy-Schwarz); only candidates whose bound reaches the
-query's current k-th best score are computed exactly.
+weight. Candidates are sorted by falling length and cut into blocks. The block of the
+longest vectors is searched first; its k-th best score tells which of the other
+blocks can still matter to a query, since no product exceeds that of the two lengths.
+Within a block, the product of the first coordinates, plus the product of the lengths
+of the rest, bounds the full product (Cauchy-Schwarz); only candidates whose bound
+reaches the query's current k-th best score are computed exactly.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streakline.llm.sampling import in_share
 from streakline.llm.storage import stored
 
 #: Score of a missing result; its negative is a number too.
@@ -36,9 +39,8 @@ def rotation(vectors: DataFrame, rows: int = 5000) -> np.ndarray:
 
     The sample decides only how fast the search is, not what it finds.
     """
-    share = min(1.0, rows / max(1, vectors.count()))
-    place = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000))
-    sample = vectors.where(place < int(1_000_000 * share)).select("q").limit(2 * rows).toPandas().q
+    share = rows / max(1, vectors.count())
+    sample = vectors.where(in_share(share, "vec_id")).select("q").limit(2 * rows).toPandas().q
     width = max(map(len, sample), default=0)
     kept = [x for x in sample if len(x) == width]
     return np.linalg.svd(np.array(kept, float).reshape(len(kept), width), full_matrices=True)[2].T if width else np.eye(0)
@@ -53,9 +55,12 @@ def _merge(ids: np.ndarray, scores: np.ndarray, new_ids: np.ndarray, new_scores:
 
 def best_products(
     query_ids: np.ndarray, queries: np.ndarray, vec_ids: np.ndarray, vectors: np.ndarray, turn: np.ndarray, k: int,
-    head: int = 16, step: int = 512,
+    floor: np.ndarray | float = _NONE, head: int = 16, step: int = 512,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of each query's k best vectors but itself; missing ones have the lowest score there is."""
+    """Ids and scores of each query's k best vectors but itself; missing ones have the lowest score there is.
+
+    Vectors that score less than a query's ``floor`` needn't be found.
+    """
     order = np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable")
     vec_ids, vectors = vec_ids[order], vectors[order]
     turned_q, turned_v = queries @ turn, vectors @ turn
@@ -64,7 +69,7 @@ def best_products(
     ids, scores = np.full((len(queries), k), -1), np.full((len(queries), k), _NONE)
     for at in range(0, len(vectors), step):
         part = slice(at, at + step)
-        worst = scores[:, -1].astype(float)
+        worst = np.maximum(scores[:, -1], floor).astype(float)
         open_q = np.flatnonzero(length_q * length_v[at] + 1e-3 >= worst)
         if not len(open_q):
             break  # all that follow are shorter
@@ -95,33 +100,54 @@ def top_products(
     vector, take no part. Vectors are compared only with those of their own size.
     Of rows with one id the greatest vector counts. No rows give no rows.
 
-    Queries and vectors are dealt into blocks of bounded size. A task compares one
-    block of queries with one of vectors, and only the k best of each pair of
-    blocks are shuffled.
+    Queries and vectors are dealt into blocks of bounded size, vectors by their
+    length. A task compares one block of queries with one of vectors, and only the k
+    best of each pair of blocks are shuffled.
     """
-    rows = stored(quantised(vectors, levels).where(F.size("q") > 0).withColumn("size", F.size("q")))
+    n_vectors = -(-vectors.count() // vector_block) or 1
+    length = F.sqrt(F.aggregate("q", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    rows = quantised(vectors, levels).where(F.size("q") > 0).withColumns({"size": F.size("q"), "length": length})
+    by_length = rows.repartitionByRange(n_vectors, "size", F.desc("length"), "vec_id")
+    rows = stored(by_length.withColumn("vector_block", F.spark_partition_id()))
     turn = vectors.sparkSession.sparkContext.broadcast(rotation(rows))
-    n_vectors = -(-rows.count() // vector_block) or 1
     n_queries = -(-rows.where(is_query).count() // query_block) or 1
 
-    def dealt(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        """Rows in one of their own blocks, repeated for each block of the other side."""
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int")
-        return side.withColumn(own, block).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-
     def compare(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(others):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         q, v = (np.array(x.q.tolist(), float) for x in (queries, others))
         axes = turn.value if len(turn.value) == q.shape[1] else np.eye(q.shape[1])
-        ids, scores = best_products(queries.vec_id.to_numpy(), q, others.vec_id.to_numpy(), v, axes, k)
+        ids, scores = best_products(queries.vec_id.to_numpy(), q, others.vec_id.to_numpy(), v, axes, k, queries.floor.to_numpy())
         found = scores > _NONE
         query_ids = np.broadcast_to(queries.vec_id.to_numpy()[:, None], ids.shape)
         return pd.DataFrame({"query_id": query_ids[found], "vec_id": ids[found], "score": scores[found]})
 
-    keys = ["size", "query_block", "vector_block"]
-    queries = dealt(rows.where(is_query), "query_block", n_queries, "vector_block", n_vectors).groupBy(keys)
-    others = dealt(rows, "vector_block", n_vectors, "query_block", n_queries).groupBy(keys)
-    best = queries.cogroup(others).applyInPandas(compare, "query_id long, vec_id long, score long")
+    keys = ["size", "vector_block", "query_block"]
+
+    def search(queries: DataFrame) -> DataFrame:
+        """The best of the vector block that each query row names."""
+        others = rows.select("vec_id", "q", "size", "vector_block").join(queries.select(keys).distinct(), keys[:2])
+        # Both sides come from one table; renaming tells their columns apart.
+        others = others.toDF(*others.columns)
+        return queries.groupBy(keys).cogroup(others.groupBy(keys)).applyInPandas(compare, "query_id long, vec_id long, score long")
+
+    block = F.struct("vector_block", "longest")
+    blocks = (
+        rows.groupBy("size", "vector_block").agg(F.max("length").alias("longest"))
+        .groupBy("size").agg(F.array_sort(F.collect_list(block)).alias("blocks"))
+    )
+    queries = (
+        rows.where(is_query).drop("vector_block")
+        .withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(n_queries)).cast("int"))
+        .join(blocks, "size")
+    )
+    first = stored(search(queries.withColumns({"vector_block": F.col("blocks")[0]["vector_block"], "floor": F.lit(_NONE)}).drop("blocks")))
+    floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    known = queries.join(floors, "vec_id", "left").fillna(_NONE, ["floor"])
+    # The margin covers rounding.
+    may_matter = lambda x: x["longest"] * F.col("length") * (1 + 1e-9) + 1e-3 >= F.col("floor")
+    later = F.filter(F.slice("blocks", F.lit(2), F.size("blocks")), may_matter)
+    rest = search(known.withColumn("vector_block", F.explode(F.transform(later, lambda x: x["vector_block"]))).drop("blocks"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    best = first.union(rest).withColumn("rank", F.row_number().over(order))
+    return best.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

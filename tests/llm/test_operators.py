@@ -211,6 +211,30 @@ def test_vector_search(spark):
     assert sorted(tuple(r) for r in got.collect()) == want
 
 
+def test_vector_search_skips_blocks_of_short_vectors(spark, monkeypatch):
+    """Vectors of very different lengths: few of the short ones are compared, and the result stays exact."""
+    draw = np.random.default_rng(1)
+    whole = {i: np.floor(256 * draw.normal(size=8) * (10 if i % 7 == 0 else 0.1)).astype(int) for i in range(400)}
+    whole |= {400 + i: whole[7] for i in range(9)}
+    table = spark.createDataFrame([(i, [x / 256 for x in map(int, v)]) for i, v in whole.items()], "vec_id long, embedding array<double>")
+    compared = spark.sparkContext.accumulator(0)
+    plain = vector_search.best_products
+
+    def counted(query_ids, queries, vec_ids, *rest):
+        compared.add(len(query_ids) * len(vec_ids))
+        return plain(query_ids, queries, vec_ids, *rest)
+
+    monkeypatch.setattr(vector_search, "best_products", counted)
+    got = vector_search.top_products(table, F.col("vec_id") % 49 == 0, query_block=3, vector_block=70).collect()
+    want = []
+    for i in range(0, 409, 49):
+        best = sorted((-int(whole[i] @ v), j) for j, v in whole.items() if j != i)[:5]
+        want += [(i, k + 1, j, -s) for k, (s, j) in enumerate(best)]
+    assert sorted(tuple(r) for r in got) == want
+    assert 0 < compared.value < len(range(0, 409, 49)) * len(whole) / 2
+    assert vector_search.top_products(table.where("false"), F.col("vec_id") % 49 == 0).isEmpty()
+
+
 def test_counts_after_edits(docs, vocabulary):
     bpe = byte_bpe.ByteBpe(vocabulary)
     edits = "array(named_struct('start', 3, 'length', 4, 'text', 'new words '), named_struct('start', 999999, 'length', 1, 'text', ' end'), null)"
