@@ -14,13 +14,15 @@ and is x_k + (h - k)(x_{k+1} - x_k) with k = floor(h).
    below-bracket rows to one per task.
 3. Running counts over that table locate x_k and x_{k+1}.
 
-The result (groups × quantiles rows) is collected once and checked: a
+The result (groups × quantiles rows) is collected and checked. Groups with a
 bracket that does not hold both positions (only if the sketch exceeded its
-error bound) is redone over the group's full range, which is exact.
+error bound) are tried again with brackets ten times as wide, taken from the
+same sketch. Groups no larger than the sketch are sorted whole.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from streakline.functions.sizing import broadcast_if_small
 
-SKETCH_ACCURACY = 100_000
+SKETCH_ACCURACY = 10_000
 
 
 def _position(p: float, nearest: bool) -> Column:
@@ -116,7 +118,7 @@ def exact_quantiles(
     (quantiles, group_stats): quantiles has keys, q (index into ``probs``)
     and quantile; group_stats has keys, n and the ``extra`` aggregates,
     computed in the same pass as the sketch.  Groups without values are
-    absent from both.
+    absent from both, and groups with a null key from the quantiles.
     """
     spark = long.sparkSession
     keys = list(keys)
@@ -130,10 +132,14 @@ def exact_quantiles(
 
 
 def _exact_quantiles(spark, long, keys, probs, accuracy, extra, nearest):
-    margin = 3.0 / accuracy
-    probes = []
-    for p in probs:
-        probes += [max(0.0, p - margin), min(1.0, p + margin)]
+    key_types = ", ".join(f"`{k}` {long.schema[k].dataType.simpleString()}" for k in keys)
+    bracket_schema = f"{key_types}, n long, " + ", ".join(f"lo_{i} double, hi_{i} double" for i in range(len(probs)))
+    key = lambda row: tuple(row[k] for k in keys)
+
+    margins = [3.0 / accuracy]
+    while 10 * margins[-1] < 1:
+        margins.append(10 * margins[-1])
+    probes = [x for margin in margins for p in probs for x in (max(0.0, p - margin), min(1.0, p + margin))]
     sketch = long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", probes, accuracy).alias("_probe"),
@@ -143,36 +149,21 @@ def _exact_quantiles(spark, long, keys, probs, accuracy, extra, nearest):
     )
     groups = sketch.collect()
     stats = spark.createDataFrame(groups, sketch.schema).drop("_probe", "_min", "_max")
-    if not groups:
-        empty = spark.createDataFrame([], f"{', '.join(f'`{k}` {long.schema[k].dataType.simpleString()}' for k in keys)}, q int, quantile double")
-        return empty, stats
-    key_types = ", ".join(f"`{k}` {long.schema[k].dataType.simpleString()}" for k in keys)
-    bracket_schema = f"{key_types}, n long, " + ", ".join(
-        f"lo_{i} double, hi_{i} double" for i in range(len(probs))
-    )
-
-    def brackets(rows, full_range: bool):
-        out = []
-        for r in rows:
-            bounds = []
-            for i in range(len(probs)):
-                lo = r["_min"] if full_range else r["_probe"][2 * i]
-                hi = r["_max"] if full_range else r["_probe"][2 * i + 1]
-                bounds += [float(lo), float(hi)]
-            out.append((*[r[k] for k in keys], r["n"], *bounds))
-        return spark.createDataFrame(out, bracket_schema)
-
-    first = _resolve(long, keys, brackets(groups, False), probs, nearest).collect()
-    good = [r for r in first if r["quantile"] is not None]
-    bad_keys = {tuple(r[k] for k in keys) for r in first if r["quantile"] is None}
-    seen = {(tuple(r[k] for k in keys), r["q"]) for r in first}
-    for g in groups:
-        key = tuple(g[k] for k in keys)
-        if any((key, i) not in seen for i in range(len(probs))):
-            bad_keys.add(key)
-    if bad_keys:
-        retry = [g for g in groups if tuple(g[k] for k in keys) in bad_keys]
-        redone = _resolve(long, keys, brackets(retry, True), probs, nearest).collect()
-        good = [r for r in good if tuple(r[k] for k in keys) not in bad_keys] + redone
-    result = spark.createDataFrame(good, f"{key_types}, q int, quantile double")
-    return result, stats
+    groups = [g for g in groups if None not in key(g)]
+
+    def bracket(group, width: int) -> tuple:
+        whole = group["n"] <= accuracy or width == len(margins)
+        size = 2 * len(probs)
+        bounds = [group["_min"], group["_max"]] * len(probs) if whole else group["_probe"][width * size : (width + 1) * size]
+        return (*key(group), group["n"], *map(float, bounds))
+
+    found = []
+    for width in range(len(margins) + 1):
+        if not groups:
+            break
+        brackets = spark.createDataFrame([bracket(g, width) for g in groups], bracket_schema)
+        values = _resolve(long, keys, brackets, probs, nearest).where("quantile IS NOT NULL").collect()
+        held = Counter(map(key, values))
+        found += [r for r in values if held[key(r)] == len(probs)]
+        groups = [g for g in groups if held[key(g)] < len(probs)]
+    return spark.createDataFrame(found, f"{key_types}, q int, quantile double"), stats
