@@ -19,8 +19,8 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` if it holds at most ``max_rows`` rows.
 
-    The check stops reading after ``max_rows + 1`` rows, so it stays cheap
-    even when the side turns out to be large.
+    The check stops reading a table after ``max_rows + 1`` rows. A side that ends in
+    an aggregate or a join is computed once more for it, so store such a side first.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

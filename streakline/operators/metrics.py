@@ -13,8 +13,6 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streakline.functions.sizing import broadcast_if_small
-
 AUC_BUCKETS = 65_536
 
 
@@ -50,7 +48,8 @@ def roc_auc(scored: DataFrame, by: str = "split", label: str = "is_active", scor
         by, "_bucket", F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_offset")
     )
     within = Window.partitionBy(by, "_bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.join(broadcast_if_small(offsets), [by, "_bucket"]).withColumn(
+    # The window needs the scores by bucket anyway, so the join adds no shuffle of them.
+    ranked = per_score.join(offsets, [by, "_bucket"]).withColumn(
         "_neg_below", F.col("_offset") + F.coalesce(F.sum("_neg").over(within), F.lit(0))
     )
     totals = ranked.groupBy(by).agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from streakline.plans import features as fx
 from streakline.plans import store as store_ops
-from streakline.sources.store import SchemaConflict, read_table, replace_partitions
+from streakline.sources.store import SchemaConflict, read_table, replace_partitions, replace_table
 from tests import golden
 
 D1, D2, D3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
@@ -31,6 +31,14 @@ def test_replace_keeps_other_dates(spark, scratch_dir):
     assert _table(spark, path) == [(D1, "a", 1), (D2, "c", 3)]
 
 
+def test_replaced_table_keeps_no_old_rows_or_columns(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    replace_table(_frame(spark, [(D1, "a", 1), (D2, "b", 2)]), path)
+    replace_table(spark.createDataFrame([("c", 1.5)], "customer_id string, v double"), path)
+    assert read_table(spark, path).dtypes == [("customer_id", "string"), ("v", "double")]
+    assert [tuple(r) for r in read_table(spark, path).collect()] == [("c", 1.5)]
+
+
 def test_empty_listed_date_is_cleared(spark, scratch_dir):
     path = f"{scratch_dir}/t"
     replace_partitions(_frame(spark, [(D1, "a", 1), (D2, "b", 2)]), path, [D1, D2])
