@@ -29,7 +29,12 @@ def test_quartiles_of_every_range(spark, scratch_dir):
         for q, v in zip((0.25, 0.5, 0.75), quartiles):
             assert sum(x < v for x in values) <= (q + 0.01) * count and sum(x <= v for x in values) >= (q - 0.01) * count
 
-    # A rewritten date changes only the ranges that hold it.
+    # A rewritten date changes only its own sketches and the ranges that hold it. Merging
+    # draws random bits, so quartiles of one range can differ slightly between two reads.
+    stored = lambda: {(r.as_of, r.feature): (r["count"], bytes(r.sketch)) for r in summaries.stored_summaries(spark, path).collect()}
+    before = stored()
     summaries.summarise_dates(store.where("few = 3"), features, path, DATES[2:])
-    again = {tuple(r)[:3]: tuple(r)[3:] for r in summaries.quartiles_by_range(summaries.stored_summaries(spark, path)).collect()}
-    assert {k for k in found if found[k] != again[k]} == {(s, DATES[2], f) for s in DATES for f in ("spread", "few")}
+    after = stored()
+    assert {k for k in before if before[k] != after[k]} == {(DATES[2], f) for f in ("spread", "few")}
+    again = {tuple(r)[:3]: r["count"] for r in summaries.quartiles_by_range(summaries.stored_summaries(spark, path)).collect()}
+    assert {k for k in found if found[k][0] != again[k]} == {(s, DATES[2], f) for s in DATES for f in ("spread", "few")}
