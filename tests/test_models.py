@@ -83,6 +83,14 @@ def test_boosted_run_logs_registers_and_scores_the_same_after_loading(spark, pla
     assert key(a) == key(b)
 
 
+def test_boosting_tasks_stay_few_on_large_training_sets(spark):
+    rows = spark.range(100).select(F.lit(dt.date(2024, 1, 1)).alias("as_of"), F.col("id").cast("string").alias("customer_id"))
+    tasks = lambda n: models.sized_for_training(rows, n).rdd.getNumPartitions()
+    assert [tasks(n) for n in (1, 20_000, 120_000, 1_900_000)] == [1, 4, 24, 24]
+    # Beyond that they grow with the rows, so a task's share stays bounded.
+    assert tasks(12_000_000) == 80
+
+
 def test_registered_runs_never_share_a_version(spark, planted, scratch_dir):
     registry = models.ModelRegistry(spark, f"{scratch_dir}/registry")
     assert registry.versions() is None and registry.alias_run("production") is None
