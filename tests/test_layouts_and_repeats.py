@@ -10,6 +10,7 @@ from streakline.operators.snapshot import feature_names
 from streakline.plans import features, jobs, models, run_history, store, training_runs
 from streakline.plans.features import LedgerSources
 from streakline.streaming import ledger_stream
+from tests import golden
 from tests.conftest import rows_of
 
 
@@ -107,3 +108,18 @@ def test_late_deliveries_reach_the_monthly_store(spark, sf001, scratch_dir):
     kept = rows_of(store.read_store(spark, jobs.monthly_store(spark, folder)).select(columns))
     wanted = features.feature_snapshot(LedgerSources.read(spark, folder), jobs.monthly_dates()).select(columns)
     assert kept == rows_of(wanted)
+
+
+def test_rebuilding_the_monthly_store_leaves_its_readers_their_files(spark, scratch_dir):
+    spark.conf.set("streakline.workspace", f"{scratch_dir}/shared")
+    source, folder = golden.sources(spark), f"{scratch_dir}/source"
+    for rows, table in ((source.transactions, "point_txns"), (source.lines, "point_txn_products"), (source.catalog, "point_products")):
+        rows.write.parquet(f"{folder}/{table}.parquet")
+    reading = jobs.latest_snapshot_job(spark, folder)
+    rebuilt = jobs.backfill_monthly_feature_store_job(spark, folder)
+    kept = rows_of(reading)
+    assert kept and kept == rows_of(rebuilt.where(F.col("as_of") == jobs.MONTHLY_STOP).select(reading.columns))
+
+    # Building one date again keeps the others.
+    jobs._build_monthly(spark, folder, [jobs.MONTHLY_STOP])
+    assert rows_of(store.read_store(spark, jobs.monthly_store(spark, folder))) == rows_of(rebuilt)
