@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +39,9 @@ def population_stability(reference: DataFrame, current: DataFrame, features: Seq
         cuts[row.feature].add(row.quantile)
     points = F.broadcast(spark.createDataFrame([(f, sorted(cuts[f])) for f in features], "feature string, cuts array<double>"))
 
-    place = F.when(F.col("value").isNotNull(), F.size(F.filter("cuts", lambda cut: cut < F.col("value")))).otherwise(-1)
+    # The number of cut points below the value.
+    passed = [F.coalesce((F.get("cuts", F.lit(k)) < F.col("value")).cast("int"), F.lit(0)) for k in range(bins - 1)]
+    place = F.when(F.col("value").isNotNull(), reduce(add, passed, F.lit(0))).otherwise(-1)
     both = old.withColumn("is_new", F.lit(0)).unionByName(new.withColumn("is_new", F.lit(1)))
     counts = both.join(points, "feature").groupBy("feature", place.alias("bin")).agg(
         F.sum(1 - F.col("is_new")).alias("old"), F.sum("is_new").alias("new")

@@ -7,11 +7,10 @@ and is x_k + (h - k)(x_{k+1} - x_k) with k = floor(h).
    value just below and one just above position h: its rank error is at
    most n / accuracy, so probes at q ± 3 / accuracy bracket the position.
    Other per-group aggregates ride along in the same pass.
-2. One more pass keeps, per group and q, the distinct values inside the
-   bracket with their counts, and one count of the values below it
-   (grouped under a NULL value).  A bracket holds about 6n / accuracy
-   values, so this table is small, and partial aggregation shrinks the
-   below-bracket rows to one per task.
+2. One more pass counts each row once: the distinct values inside any
+   bracket, and all others together, with the number of rows below each
+   bracket.  A bracket holds about 6n / accuracy values, so this table is
+   small, and only it is dealt out to the quantiles.
 3. Running counts over that table locate x_k and x_{k+1}.
 
 The result (groups × quantiles rows) is collected and checked. Groups with a
@@ -24,6 +23,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,24 +42,35 @@ def _position(p: float, nearest: bool) -> Column:
     return F.lit(p) * (F.col("n") - 1)
 
 
+def _counted_once(long: DataFrame, keys: list[str], brackets: DataFrame, quantiles: int) -> DataFrame:
+    """Rows per value inside any bracket (all others under NULL), and how many of them lie below each bracket."""
+    v = F.col("value")
+    inside = reduce(or_, [v.between(F.col(f"lo_{i}"), F.col(f"hi_{i}")) for i in range(quantiles)])
+    below = [F.count_if(v < F.col(f"lo_{i}")).alias(f"below_{i}") for i in range(quantiles)]
+    joined = long.join(broadcast_if_small(brackets), keys).select(*keys, v, F.when(inside, v).alias("_inside"), *brackets.columns[len(keys) + 1 :])
+    return joined.groupBy(*keys, "_inside").agg(F.count(F.lit(1)).alias("c"), *below).withColumnRenamed("_inside", "value")
+
+
 def _resolve(long: DataFrame, keys: list[str], brackets: DataFrame, probs: Sequence[float], nearest: bool) -> DataFrame:
     """Exact values at the bracketed positions; ``brackets`` has keys, n, lo_i, hi_i."""
     v = F.col("value")
-    joined = long.join(broadcast_if_small(brackets), keys)
+    # Only the counted values, not the rows, are dealt out to the quantiles.
     entries = F.filter(
         F.array(
             *[
-                F.when(v < F.col(f"lo_{i}"), F.struct(F.lit(i).alias("q"), F.lit(None).cast("double").alias("v")))
-                .when(v <= F.col(f"hi_{i}"), F.struct(F.lit(i).alias("q"), v.alias("v")))
+                F.when(v.between(F.col(f"lo_{i}"), F.col(f"hi_{i}")), F.struct(F.lit(i).alias("q"), v.alias("v"), F.col("c")))
+                .when(F.col(f"below_{i}") > 0, F.struct(F.lit(i).alias("q"), F.lit(None).cast("double").alias("v"), F.col(f"below_{i}").alias("c")))
                 for i in range(len(probs))
             ]
         ),
         lambda e: e.isNotNull(),
     )
     counted = (
-        joined.select(*keys, F.explode(entries).alias("_e"))
+        _counted_once(long, keys, brackets, len(probs))
+        .join(broadcast_if_small(brackets), keys)
+        .select(*keys, F.explode(entries).alias("_e"))
         .groupBy(*keys, F.col("_e.q").alias("q"), F.col("_e.v").alias("value"))
-        .agg(F.count(F.lit(1)).alias("c"))
+        .agg(F.sum("_e.c").alias("c"))
     )
     positions = brackets.select(
         *keys,

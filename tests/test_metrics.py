@@ -83,3 +83,17 @@ def test_exact_quantiles_match_full_sort(spark, accuracy):
             k = int(h)
             want = xs[k] + (h - k) * (xs[min(k + 1, len(xs) - 1)] - xs[k])
             assert got[(name, i)] == pytest.approx(want, abs=1e-9)
+
+
+def test_exact_quantiles_count_each_row_once(spark):
+    from streakline.operators.quantiles import _counted_once
+
+    # Brackets made up for the test: the second and third overlap.
+    brackets = spark.createDataFrame([("a", 1.0, 2.0, 5.0, 6.0, 6.0, 7.0)], "feature string, lo_0 double, hi_0 double, lo_1 double, hi_1 double, lo_2 double, hi_2 double")
+    brackets = brackets.selectExpr("feature", "10L AS n", "* EXCEPT (feature)")
+    rows = spark.range(10).selectExpr("'a' AS feature", "CAST(id AS double) AS value")
+    found = {r.value: tuple(r)[2:] for r in _counted_once(rows, ["feature"], brackets, 3).collect()}
+    assert sum(c for c, *_ in found.values()) == 10
+    # Under NULL are 0, 3, 4, 8 and 9: one of them lies below the first bracket, three below the others.
+    assert found.pop(None) == (5, 1, 3, 3)
+    assert found == {1.0: (1, 0, 1, 1), 2.0: (1, 0, 1, 1), 5.0: (1, 0, 0, 1), 6.0: (1, 0, 0, 0), 7.0: (1, 0, 0, 0)}
