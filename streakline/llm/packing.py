@@ -22,6 +22,29 @@ from streakline.llm import text_scan as ts
 #: A character that stands alone in a text and is one token; it parts the words encoded together.
 _MARK = "\x01"
 
+# Kinds of bytes between which the tokenizer always parts a text: letters, digits and other
+# signs. Bytes of characters beyond ASCII have kind 0, since they can belong to either side.
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[0x21:0x80] = 3
+_KINDS[ord("a") : ord("z") + 1] = 1
+_KINDS[ord("0") : ord("9") + 1] = 2
+
+
+def _parts(data: np.ndarray, words: ts.Spans) -> ts.Spans:
+    """Words cut into runs of letters, single digits and runs of signs, so that fewer distinct ones are left to encode.
+
+    An apostrophe stays with what follows it, as in "it's".
+    """
+    kind = _KINDS[data]
+    before, after = kind[:-1], kind[1:]
+    cuts = ((before != after) | (before == 2)) & (before > 0) & (after > 0) & (data[:-1] != ord("'"))
+    starts, ends = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
+    starts[1 : len(data)] = ends[1 : len(data)] = cuts
+    starts[words.start] = ends[words.end] = True
+    start = np.flatnonzero(starts)
+    parts = np.diff(np.append(np.searchsorted(start, words.start), len(start)))
+    return ts.Spans(np.repeat(words.row, parts), start, np.flatnonzero(ends))
+
 
 class WordTokenizer:
     """Token ids of text columns by a tokenizer that drops white space and ignores letter case."""
@@ -37,7 +60,8 @@ class WordTokenizer:
         self.cache = ts.TokenCache(self._encode_words)
 
     def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        # Unlike ``encode``, this doesn't keep track of where tokens lie in the text.
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         found: list[bytes] = []
@@ -58,7 +82,7 @@ class WordTokenizer:
             self._start()
         data, offsets = ts.scan(texts)
         data = ts.LOWER[data]
-        return self.cache.ids(data, ts.spans(data, offsets, ~ts.among(b" \n\r\t")), len(texts))
+        return self.cache.ids(data, _parts(data, ts.spans(data, offsets, ~ts.among(b" \n\r\t"))), len(texts))
 
 
 def cut_lengths(length: int, capacity: int, smallest: int = 64, slack: int = 32) -> Iterator[int]:

@@ -7,6 +7,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -61,6 +62,19 @@ def test_packing_keeps_every_id_once(docs):
         assert sum(r.length for r in own) <= 4096
 
 
+def test_words_are_encoded_once_whatever_signs_stand_beside_them():
+    """On made-up texts whose words touch digits, signs, apostrophes and combining characters."""
+    definition = (FOLDER / "word_bpe_49k.json").read_text()
+    words, whole, draw = packing.WordTokenizer(definition), Tokenizer.from_str(definition), random.Random(8)
+    words.encode_column(pa.array(["alpha alpha, (alpha) alpha2025 Alpha."]))
+    assert set(words.cache.known) == {b"alpha", b",", b"(", b")", b"2", b"0", b"5", b"."}
+
+    signs = [*"abStZ09 '',.=<>-_\n\x01\x7f", "'s", "'re", "'LL", "\u0301", "\u0338", "é", "ß", "İ", "—", "²", "\u00a0", "don't"]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(25))) for _ in range(5000)]
+    ids, ends = words.encode_column(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [whole.encode(x, add_special_tokens=False).ids for x in texts]
+
+
 def test_near_duplicates(docs, spark):
     groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
     assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 7, 9: 9, 10: 10, None: None}
