@@ -53,3 +53,16 @@ def test_a_run_reads_only_new_deliveries(spark, scratch_dir):
     incremental.refresh(sources, parts, f"{parts}-store", DATES[:1])
     new = sources.transactions.where(F.col("ingested_at") >= F.lit(DATES[0]).cast("timestamp_ntz"))
     assert rows_of(incremental.refresh(fx.LedgerSources(new, sources.lines, sources.catalog), parts, f"{parts}-store", DATES[1:2])) == wanted
+
+
+def test_runs_that_are_due_together_read_the_product_lines_once(spark, scratch_dir):
+    sources, read = _sources(spark), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = sources.lines.mapInArrow(counted, sources.lines.schema)
+    incremental.refresh(fx.LedgerSources(sources.transactions, lines, sources.catalog), f"{scratch_dir}/sums", f"{scratch_dir}/store", DATES)
+    assert read.value == sources.lines.count()
